@@ -7,7 +7,8 @@ checkpoint neither loses nor repeats a batch.
 
 - landing: appends every row to a dt-partitioned Parquet lake;
 - first-delivery dedup: keeps, per event id, the first arrival (smallest
-  received_at, then the staging order), with no lateness limit;
+  received_at, then the staging order), with no lateness limit, as a keyed
+  aggregate in the state store;
 - running aggregates (daily pageviews, ingest monitor, gateway error rate):
   kept in Spark's state store and published as a catalog table per
   micro-batch.
@@ -15,14 +16,12 @@ checkpoint neither loses nor repeats a batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trailmark.functions.expressions import (
     high_engagement,
@@ -30,6 +29,7 @@ from trailmark.functions.expressions import (
     path_category,
     utc_date,
 )
+from trailmark.operators.dedup import keep_first
 from trailmark.plans.catalog import publish_table
 from trailmark.plans.gateway import gateway_error_rate
 from trailmark.plans.audits import bad_device
@@ -44,6 +44,14 @@ BATCH_SCHEMA = T.StructType(
     ]
 )
 LAKE_OUT_SCHEMA = T.StructType([*RAW.fields, T.StructField("dt", T.StringType(), True)])
+# Rows landed by the first-delivery dedup, with the micro-batch that wrote them.
+KEPT_SCHEMA = T.StructType(
+    [
+        *LAKE_OUT_SCHEMA.fields,
+        T.StructField("won_now", T.BooleanType(), True),
+        T.StructField("batch_id", T.LongType(), True),
+    ]
+)
 
 GATEWAY_SCHEMA = T.StructType(
     [
@@ -88,89 +96,89 @@ def start_landing(batches: DataFrame, lake_root: str, checkpoint: str, available
     return _run(writer, available_now)
 
 
-# Order of the first-delivery dedup inside a micro-batch: smallest arrival
-# time, then the staging order (text, NULLs last, NaN above numbers).
-_SORT_COLUMNS = [
-    "k_received",
-    "k_ts_null", "timestamp",
-    "k_user_null", "user_id",
-    "k_type_null", "event_type",
-    "k_path_null", "page_path",
-    "k_device_null", "device",
-    "k_duration_null", "k_duration_nan", "duration_seconds",
-]
-
-
-# The pandas step cannot tell NaN from NULL in a float column, so the kept
-# row's dwell time travels as text and is cast back on the JVM.
-_PICKED_SCHEMA = T.StructType(
-    [f for f in LAKE_OUT_SCHEMA.fields if f.name != "duration_seconds"]
-    + [T.StructField("duration_text", T.StringType(), True)]
-)
+class QueryGroup:
+    """Several streaming queries started together and awaited together."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
 
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
 
-def _first_arrival_picker():
-    # A closure, so that Python workers receive it by value and need not
-    # import this package.
-    sort_columns = list(_SORT_COLUMNS)
-    out_columns = list(_PICKED_SCHEMA.fieldNames())
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
 
-    def first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.sort_values(sort_columns, kind="mergesort", na_position="last").head(1)
-        state.update((True,))
-        yield best[out_columns]
 
-    return first_arrival
+def delivery_order() -> Column:
+    """Struct ordering the deliveries of one id: smallest arrival first, then the
+    staging order (each field ascending, NULLs last, NaN above numbers)."""
+    parts = [F.col("received_at")]
+    for c in ("timestamp", "user_id", "event_type", "page_path", "device", "duration_seconds"):
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
 
 def first_delivery(batches: DataFrame) -> DataFrame:
-    """Per non-NULL event id, the row of its first arrival; NULL-id rows all pass.
+    """Streaming aggregate: per non-NULL event id, its first delivery so far.
 
-    The seen ids live in the state store with no timeout, so a delivery days
-    later is still recognised as a duplicate. Sort keys are computed on the
-    JVM; the per-id step only picks the smallest of a few rows.
+    The smallest (order, micro-batch time, row) struct per id is kept in the
+    state store on the JVM with no timeout, so a delivery days later is still
+    a duplicate. Update mode emits every id a micro-batch touches;
+    `won_now` is true when the kept row arrived in that micro-batch, false
+    when a later copy only re-emitted an unchanged row.
     """
+    batch_time = F.current_timestamp()
+    row = F.struct(*[F.col(c) for c in LAKE_OUT_SCHEMA.fieldNames()])
     keyed = batches.where(F.col("event_id").isNotNull()).select(
-        *RAW_COLUMNS,
-        "dt",
-        F.col("duration_seconds").cast("string").alias("duration_text"),
-        F.unix_micros("received_at").alias("k_received"),
-        F.col("timestamp").isNull().alias("k_ts_null"),
-        F.col("user_id").isNull().alias("k_user_null"),
-        F.col("event_type").isNull().alias("k_type_null"),
-        F.col("page_path").isNull().alias("k_path_null"),
-        F.col("device").isNull().alias("k_device_null"),
-        F.col("duration_seconds").isNull().alias("k_duration_null"),
-        F.coalesce(F.isnan("duration_seconds"), F.lit(False)).alias("k_duration_nan"),
-    )
-    picked = keyed.groupBy("event_id").applyInPandasWithState(
-        _first_arrival_picker(),
-        outputStructType=_PICKED_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        "event_id",
+        F.struct(delivery_order().alias("order"), batch_time.alias("batch_time"), row.alias("row")).alias("best"),
+        batch_time.alias("batch_time"),
     )
-    kept = picked.select(
-        *[F.col("duration_text").cast("double").alias(c) if c == "duration_seconds" else F.col(c) for c in LAKE_OUT_SCHEMA.fieldNames()]
-    )
-    nulls = batches.where(F.col("event_id").isNull()).select(*RAW_COLUMNS, "dt")
-    return kept.unionByName(nulls)
+    kept = keyed.groupBy("event_id").agg(F.min("best").alias("best"), F.max("batch_time").alias("touched_at"))
+    return kept.select("best.row.*", (F.col("best.batch_time") == F.col("touched_at")).alias("won_now"))
 
 
-def start_dedup(batches: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Land the first delivery of every event id as Parquet."""
-    writer = (
+def _batch_writer(out_root: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # One folder per micro-batch, overwritten when a batch is run again.
+        batch.write.mode("overwrite").option("compression", "snappy").parquet(f"{out_root}/batch_id={batch_id}")
+
+    return write
+
+
+def start_dedup(batches: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> QueryGroup:
+    """Land first deliveries under out_root/kept and NULL-id rows under out_root/null_ids.
+
+    Two queries on the same source: the keyed aggregate written per
+    micro-batch, and the NULL-id rows appended unchanged (copies included).
+    Read the result with read_first_deliveries.
+    """
+    kept = (
         first_delivery(batches)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoint}/kept")
+        .foreachBatch(_batch_writer(f"{out_root}/kept"))
+    )
+    nulls = (
+        batches.where(F.col("event_id").isNull())
+        .select(*LAKE_OUT_SCHEMA.fieldNames())
         .writeStream.format("parquet")
-        .option("path", out_root)
-        .option("checkpointLocation", checkpoint)
+        .option("path", f"{out_root}/null_ids")
+        .option("checkpointLocation", f"{checkpoint}/null_ids")
         .partitionBy("dt")
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return QueryGroup(_run(kept, available_now), _run(nulls, available_now))
+
+
+def read_first_deliveries(spark: SparkSession, out_root: str) -> DataFrame:
+    """The deduplicated rows landed by start_dedup: per id the row of its latest micro-batch."""
+    kept = spark.read.schema(KEPT_SCHEMA).option("basePath", f"{out_root}/kept").parquet(f"{out_root}/kept")
+    latest = keep_first(kept, ["event_id"], [F.desc("batch_id")]).drop("batch_id", "won_now")
+    nulls = spark.read.schema(LAKE_OUT_SCHEMA).parquet(f"{out_root}/null_ids")
+    return latest.unionByName(nulls)
 
 
 def _publisher(table: str, warehouse: str, finish: Callable[[DataFrame], DataFrame] | None):
@@ -212,6 +220,18 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def read_kept_stream(spark: SparkSession, out_root: str) -> DataFrame:
+    """Rows newly kept by the first-delivery dedup under out_root, as a stream.
+
+    Re-emitted unchanged rows are skipped. A kept row is replaced only when a
+    later file carries an arrival no later than the kept one; files landing
+    in arrival order never do that, which is what the downstream counts
+    assume.
+    """
+    kept = read_stream(spark, f"{out_root}/kept", KEPT_SCHEMA)
+    return kept.where(F.col("won_now")).drop("won_now", "batch_id")
+
+
 def daily_pageviews(deduped: DataFrame, anonymous: str = ANONYMOUS) -> DataFrame:
     """Running pageviews and engaged views per (UTC event date, display category).
 
