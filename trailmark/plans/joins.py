@@ -1,0 +1,21 @@
+"""Join helpers that broadcast only what is shown to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a side may have to be broadcast: one row per day of many years of
+# history fits easily; anything larger is left to a shuffle join.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
+
+    Counting stops after max_rows + 1 rows. Beyond the limit the join is
+    planned by Spark as usual (a sort-merge join, with adaptive execution
+    still free to broadcast by runtime size).
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.schemas import RAW_COLUMNS
@@ -29,14 +29,13 @@ def json_layout_census(drops: DataFrame) -> DataFrame:
 def json_schema_drift(drops: DataFrame, expected: tuple[str, ...] = RAW_COLUMNS) -> DataFrame:
     """Per top-level key (and every expected key): records and files having it.
 
-    Each record contributes its key names plus one NULL marker; grouping by
-    key then counts records per key, and the marker's group counts all
-    records, which an unpartitioned window over the small per-key result
-    spreads to every row.
+    Records are exploded into their key names and counted per key; the total
+    number of records is one aggregate over the same rows, computed first
+    and brought in as a literal.
     """
-    keyed = record_key_names(drops).select(
-        "object_key", F.explode(F.concat("keys", F.array(F.lit(None).cast("string")))).alias("key_name")
-    )
+    records = record_key_names(drops)
+    total = records.agg(F.count(F.lit(1))).first()[0]
+    keyed = records.select("object_key", F.explode("keys").alias("key_name"))
     counted = keyed.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("records_with_key"),
         F.count_distinct("object_key").alias("files_with_key"),
@@ -47,16 +46,10 @@ def json_schema_drift(drops: DataFrame, expected: tuple[str, ...] = RAW_COLUMNS)
         F.max("records_with_key").alias("records_with_key"),
         F.max("files_with_key").alias("files_with_key"),
     )
-    everything = Window.partitionBy()
-    total = F.max(F.when(F.col("key_name").isNull(), F.col("records_with_key"))).over(everything)
-    return (
-        merged.withColumn("records_without_key", F.coalesce(total, F.lit(0)) - F.col("records_with_key"))
-        .where(F.col("key_name").isNotNull())
-        .select(
-            "key_name",
-            F.col("key_name").isin(*expected).alias("expected"),
-            "records_with_key",
-            "records_without_key",
-            "files_with_key",
-        )
+    return merged.select(
+        "key_name",
+        F.col("key_name").isin(*expected).alias("expected"),
+        "records_with_key",
+        (F.lit(total) - F.col("records_with_key")).cast("bigint").alias("records_without_key"),
+        "files_with_key",
     )

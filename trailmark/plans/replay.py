@@ -26,6 +26,7 @@ from trailmark.functions.expressions import (
 )
 from trailmark.operators.dedup import earliest_delivery, keep_first
 from trailmark.plans.models import mart_from_raw
+from trailmark.plans.joins import broadcast_if_small
 from trailmark.schemas import ANONYMOUS, RAW_COLUMNS
 
 _KEY_FIELDS = ("timestamp", "user_id", "event_type", "page_path", "device", "duration_seconds")
@@ -101,14 +102,14 @@ def mart_as_of(raw: DataFrame, anonymous: str = ANONYMOUS) -> DataFrame:
         F.sum("d_visitors").over(running).cast("bigint").alias("unique_visitors"),
         F.sum("d_high").over(running).cast("bigint").alias("high_engagement_pageviews"),
     ).where(F.col("total_pageviews") > 0)
-    # Arrival dates are one per day of history: a small, bounded list.
+    # Arrival dates are one per day of history.
     as_of_dates = raw.select(F.to_date("dt").alias("as_of")).distinct()
     last = as_of_dates.agg(F.max("as_of")).first()[0]
     spread = segments.withColumn(
         "as_of",
         F.explode(F.sequence("seg_from", F.coalesce(F.date_sub("seg_to", 1), F.lit(last)))),
     )
-    return spread.join(F.broadcast(as_of_dates), "as_of").select(
+    return spread.join(broadcast_if_small(as_of_dates), "as_of").select(
         date_text("as_of").alias("as_of_dt"),
         *group,
         "total_pageviews",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailmark.functions.expressions import date_text, utc_date
+from trailmark.plans.joins import broadcast_if_small
 from trailmark.schemas import RAW, RAW_COLUMNS
 
 LAKE_SCHEMA = T.StructType([*RAW.fields, T.StructField("dt", T.StringType(), True)])
@@ -78,7 +79,7 @@ def compact(spark: SparkSession, lake_root: str, new_root: str, table: str, targ
         .groupBy("dt")
         .agg(F.greatest(F.lit(1), F.floor(F.sum("size") / F.lit(target_bytes))).cast("int").alias("files"))
     )
-    placed = lake.join(F.broadcast(sizes), "dt").withColumn(
+    placed = lake.join(broadcast_if_small(sizes), "dt").withColumn(
         "file_no", F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("files"))
     )
     out = placed.repartition("dt", "file_no").select(*RAW_COLUMNS, "dt")
