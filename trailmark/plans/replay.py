@@ -25,8 +25,9 @@ from trailmark.functions.expressions import (
     utc_date,
 )
 from trailmark.operators.dedup import earliest_delivery, keep_first
-from trailmark.plans.models import mart_from_raw
+from trailmark.plans.incremental import daily_mart_rows
 from trailmark.plans.joins import broadcast_if_small
+from trailmark.plans.models import stage_events
 from trailmark.schemas import ANONYMOUS, RAW_COLUMNS
 
 _KEY_FIELDS = ("timestamp", "user_id", "event_type", "page_path", "device", "duration_seconds")
@@ -159,6 +160,6 @@ def compare_marts(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def late_data_effect(raw: DataFrame, cutoff: str) -> DataFrame:
     """Mart groups changed by rows arriving on or after `cutoff`: before vs full rebuild."""
-    before = mart_from_raw(raw.where(F.col("dt") < F.lit(cutoff)).select(*RAW_COLUMNS), ordered=False)
-    after = mart_from_raw(raw.select(*RAW_COLUMNS), ordered=False)
+    before = daily_mart_rows(stage_events(raw.where(F.col("dt") < F.lit(cutoff)).select(*RAW_COLUMNS)))
+    after = daily_mart_rows(stage_events(raw.select(*RAW_COLUMNS)))
     return compare_marts(before, after)
