@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import bpe_automaton, packing, substring_dedup, token_files
+from trailmark.llm import bpe_automaton, jaccard_join, packing, quality_rules, substring_dedup, token_files
 from trailmark.llm.tables import read_documents, tokenizer_definition
 from trailmark.session import fresh_workspace
 
@@ -39,3 +39,14 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     kept = substring_dedup.remove_repeats(read_documents(spark, root).select("doc_id", "text"), window=20)
     words = F.array_join(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+"), ""), " ")
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measure all documents and say which pass the quality rules."""
+    judged = quality_rules.judge(read_documents(spark, root).select("doc_id", "source", "text"))
+    return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose sets of three-word shingles are linked by a Jaccard similarity of 90 %."""
+    return jaccard_join.similar_documents(read_documents(spark, root), length=3, percent=90)

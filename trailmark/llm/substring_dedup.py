@@ -153,7 +153,9 @@ def repeated_windows(docs: DataFrame, sketch: Sketch, window: int, groups: int)
         part = part.take(pc.sort_indices(part, sort_keys=[("doc_id", "ascending"), ("text_key", "ascending")]))
         words = hash_words(text_column(part))
         windows = starts_of_runs(words.first, window)
-        windows = windows[shared.value.repeated(representatives(words.hashes, window)[0][windows])]
+        marks = representatives(words.hashes, window)[0][windows]
+        repeated = shared.value.repeated(marks)
+        windows, marks = windows[repeated], marks[repeated]
         hashes = hash_runs(words.hashes, window)[windows]
         rows = np.searchsorted(words.first, windows, side="right") - 1
         starts = windows - words.first[rows]
@@ -173,7 +175,8 @@ def repeated_windows(docs: DataFrame, sketch: Sketch, window: int, groups: int)
                 text_keys[own].tobytes(),
             ]
 
-        group = (hashes[first] % np.uint64(groups)).astype(np.int64)
+        # Equal windows share a representative, and so do most neighbours, which then meet in one group.
+        group = (marks[first] % np.uint64(groups)).astype(np.int64)
         order = np.lexsort((first, group))
         first, group = first[order], group[order]
         cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(group) else np.zeros(1, int)
