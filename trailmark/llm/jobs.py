@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import bpe_automaton, jaccard_join, packing, quality_rules, substring_dedup, token_files
+from trailmark.llm import bpe_automaton, jaccard_join, neighbour_graph, packing, quality_rules, substring_dedup, token_files
 from trailmark.llm.tables import read_documents, tokenizer_definition
 from trailmark.session import fresh_workspace
+from trailmark.sources.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -50,3 +51,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents whose sets of three-word shingles are linked by a Jaccard similarity of 90 %."""
     return jaccard_join.similar_documents(read_documents(spark, root), length=3, percent=90)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest rows of the whole embeddings table for every fiftieth vec_id, which is the standing query set."""
+    return neighbour_graph.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
