@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import bpe_automaton, jaccard_join, neighbour_graph, packing, quality_rules, substring_dedup, token_files
+from trailmark.llm import bpe_automaton, jaccard_join, neighbour_graph, packing, personal_data, quality_rules, substring_dedup, token_files
 from trailmark.llm.tables import read_documents, tokenizer_definition
 from trailmark.session import fresh_workspace
 from trailmark.sources.tables import read_table
@@ -56,3 +56,16 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest rows of the whole embeddings table for every fiftieth vec_id, which is the standing query set."""
     return neighbour_graph.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
+    """Where all documents hold personal data: counts and hash of the pattern finds, and all finds with the induced ones."""
+    found = personal_data.find_personal_data(read_documents(spark, root).select("doc_id", "text"))
+    base = F.filter("found", lambda x: x["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    hashed = F.sha2(personal_data.written(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, hashed, personal_data.written(F.col("found")).alias("spans"))
