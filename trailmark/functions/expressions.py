@@ -58,7 +58,8 @@ def parse_instant(text: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+    day = F.lit(_MICROS_PER_DAY)
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
@@ -123,8 +124,3 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     """
     ratio = _col(part).cast("double") / F.nullif(_col(whole), F.lit(0)) * F.lit(100)
     return F.round(ratio * F.lit(100), 0) / F.lit(100)
-
-
-def count_where(condition: Column) -> Column:
-    """Number of rows where the condition is true (0 when none)."""
-    return F.count_if(condition)

@@ -14,7 +14,7 @@ from trailmark.plans.catalog import point_table
 from trailmark.schemas import RAW_COLUMNS
 from trailmark.session import fresh_workspace
 from trailmark.sources.json_lake import lake_rows_from_drops
-from trailmark.sources.lake import compact, land, publish_lake_view, read_lake
+from trailmark.sources.lake import compact, land_batch, publish_lake_view, read_lake
 from trailmark.sources.tables import read_json_drops, read_raw_events
 
 RAW_LAKE_TABLE = "raw_clickstream_lake"
@@ -25,7 +25,7 @@ QUARANTINE_TABLE = "raw_events_quarantine"
 def land_event_batches(spark: SparkSession, root: str) -> DataFrame:
     """Land every delivered batch under its arrival date and count stored rows per date."""
     lake_root = fresh_workspace(spark, "lake")
-    land(read_raw_events(spark, root), lake_root)
+    land_batch(read_raw_events(spark, root), lake_root)
     return read_lake(spark, lake_root).groupBy("dt").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -55,13 +55,17 @@ def quarantine_invalid_events(spark: SparkSession, root: str) -> DataFrame:
     """Split raw rows into a clean set and a quarantine with reasons; return the quarantine.
 
     One pass writes every row once, partitioned by verdict; the clean and
-    quarantine tables are the two partitions.
+    quarantine tables are the two partitions. An empty file in each gives both
+    their columns when no row, or every row, breaks a rule.
     """
     out_root = fresh_workspace(spark, "quarantine")
     classified = audits.classify_rows(read_raw_events(spark, root)).withColumn(
         "verdict", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    classified.write.option("compression", "snappy").partitionBy("verdict").parquet(out_root)
+    for verdict in ("clean", "quarantine"):
+        no_rows = spark.createDataFrame([], classified.drop("verdict").schema)
+        no_rows.write.parquet(f"{out_root}/verdict={verdict}")
+    classified.write.mode("append").option("compression", "snappy").partitionBy("verdict").parquet(out_root)
     point_table(spark, CLEAN_TABLE, f"{out_root}/verdict=clean")
     point_table(spark, QUARANTINE_TABLE, f"{out_root}/verdict=quarantine")
     return spark.table(QUARANTINE_TABLE).select(*RAW_COLUMNS, "object_key", "reason")

@@ -13,7 +13,7 @@ from trailmark.operators.dedup import keep_earliest_delivery, keep_latest_instan
 from trailmark.operators.quality import REPORT_SCHEMA, enforce, quality_report
 from trailmark.plans import models
 from trailmark.plans.catalog import publish_table
-from trailmark.plans.refresh import refresh, save_staging
+from trailmark.plans.refresh import rebuild_mart, refresh, save_staging
 from trailmark.schemas import (
     DIM_PAGES_TABLE,
     DIM_USERS_TABLE,
@@ -22,7 +22,7 @@ from trailmark.schemas import (
     RAW_COLUMNS,
 )
 from trailmark.session import workspace
-from trailmark.sources.json_lake import raw_rows_from_drops
+from trailmark.sources.json_lake import raw_rows_from_drops, read_json_files
 from trailmark.sources.tables import read_json_drops, read_raw_events, read_raw_rows
 
 
@@ -42,6 +42,11 @@ def stage_events_from_json(spark: SparkSession, root: str) -> DataFrame:
     return save_staging(raw, warehouse(spark))
 
 
+def stage_json_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Build and save staging from JSON lake files under a folder or glob."""
+    return save_staging(raw_rows_from_drops(read_json_files(spark, path)), warehouse(spark))
+
+
 def stage_events_both_lakes(spark: SparkSession, root: str) -> DataFrame:
     """Build and save staging from the Parquet and JSON lakes as one set of rows."""
     raw = read_raw_rows(spark, root).unionByName(raw_rows_from_drops(read_json_drops(spark, root)))
@@ -87,7 +92,7 @@ def refresh_models(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_engagement_mart(spark: SparkSession, root: str) -> DataFrame:
     """The daily engagement view over freshly saved interaction and page tables."""
-    return refresh_models(spark, root)
+    return rebuild_mart(save_staging(read_raw_rows(spark, root), warehouse(spark)), warehouse(spark))
 
 
 def refresh_models_gated(spark: SparkSession, root: str) -> DataFrame:
@@ -104,14 +109,15 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The five data tests on staging, reported without halting anything."""
-    return quality_report(models.stage_events(read_raw_rows(spark, root)))
+    return quality_report(stage_events(spark, root))
 
 
 def quality_report_by_arrival_date(spark: SparkSession, root: str) -> DataFrame:
     """The five tests on each arrival date's rows staged alone."""
     raw = read_raw_events(spark, root).select(*RAW_COLUMNS, "dt")
     staging = keep_earliest_delivery(raw, keys=("dt", "event_id"))
-    return quality_report(models.clean_events(staging, carry=("dt",)), by=("dt",))
+    cleaned = publish_table(models.clean_events(staging, carry=("dt",)), "stg_events_by_arrival_date", warehouse(spark))
+    return quality_report(cleaned, by=("dt",))
 
 
 def join_fact_users(spark: SparkSession, root: str) -> DataFrame:

@@ -93,8 +93,8 @@ def landing_page_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """Daily mart with sketch-estimated distinct visitors."""
-    return reports.approx_daily_unique_visitors(reports.daily_visitor_sketches(_pageviews(spark, root)))
+    """Daily mart with estimated distinct visitors."""
+    return reports.approx_daily_unique_visitors(_pageviews(spark, root))
 
 
 def approx_weekly_visitors_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -181,7 +181,9 @@ def conflicting_event_versions(raw: DataFrame, anonymous: str = ANONYMOUS) -> Da
 
 def _row_hash(salt: str) -> Column:
     # Order-free content hash of a row; summed exactly over an object's rows.
-    return F.xxhash64(F.lit(salt), *RAW_COLUMNS).cast("decimal(38,0)")
+    # A hash skips NULLs, so which columns are NULL is hashed too.
+    nulls = [F.col(c).isNull() for c in RAW_COLUMNS]
+    return F.xxhash64(F.lit(salt), *RAW_COLUMNS, *nulls).cast("decimal(38,0)")
 
 
 def resent_batches(raw: DataFrame) -> DataFrame:
@@ -204,8 +206,9 @@ def resent_batches(raw: DataFrame) -> DataFrame:
         .where(F.col("object_key") != F.col("original_key"))
         .select("object_key", "dt", "received_at", "row_count", "original_key")
     )
-    versions = raw.groupBy("object_key", *RAW_COLUMNS).agg(_rows().alias("n"))
     pairs = candidates.select("object_key", "original_key")
+    involved = pairs.select(F.explode(F.array("object_key", "original_key")).alias("object_key")).distinct()
+    versions = raw.join(involved, "object_key", "left_semi").groupBy("object_key", *RAW_COLUMNS).agg(_rows().alias("n"))
     resend_side = pairs.join(versions, "object_key").select(
         F.col("object_key").alias("pair"), *[F.col(c).alias(f"r_{c}") for c in RAW_COLUMNS], F.col("n").alias("n_resend")
     )
@@ -282,14 +285,3 @@ def dedup_reconciliation(raw: DataFrame, staging: DataFrame, pageviews_category:
         model_side.select(F.inline(F.array(*[F.struct(F.lit(n).alias("k"), F.col(n).alias("v")) for n in names[3:]])))
     )
     return long.agg(*[F.max(F.when(F.col("k") == F.lit(n), F.col("v"))).cast("bigint").alias(n) for n in names])
-
-
-def first_delivery(raw: DataFrame) -> DataFrame:
-    """Per non-NULL id, the row of its first arrival (smallest received_at, then the
-    staging order); rows with a NULL id are all kept."""
-    order = [F.asc("received_at"), *earliest_delivery()]
-    ids = raw.where(F.col("event_id").isNotNull())
-    w = Window.partitionBy("event_id").orderBy(*order)
-    kept = ids.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
-    return kept.unionByName(raw.where(F.col("event_id").isNull()))
-

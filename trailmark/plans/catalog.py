@@ -27,11 +27,35 @@ def _quote(name: str) -> str:
 
 def publish_table(df: DataFrame, name: str, location_root: str) -> DataFrame:
     """Replace catalog table `name` with the rows of `df` and return the table."""
-    spark = df.sparkSession
+    publish_version(df, name, location_root)
+    return df.sparkSession.table(name)
+
+
+def publish_version(df: DataFrame, name: str, location_root: str) -> str:
+    """As publish_table, but returns the new version's folder."""
     path = f"{location_root.rstrip('/')}/{name}/{_version_name()}"
     df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
-    point_table(spark, name, path)
-    return spark.table(name)
+    point_table(df.sparkSession, name, path)
+    return path
+
+
+class RollingTable:
+    """A table published again and again by one running job, which removes its own old versions.
+
+    The version before the current one stays, for readers that have begun on it.
+    """
+
+    def __init__(self, name: str, location_root: str):
+        self.name = name
+        self.location_root = location_root
+        self.versions: list[str] = []
+
+    def publish(self, df: DataFrame) -> None:
+        spark = df.sparkSession
+        self.versions.append(publish_version(df, self.name, self.location_root))
+        while len(self.versions) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(self.versions.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
 
 def point_table(spark: SparkSession, name: str, path: str) -> None:

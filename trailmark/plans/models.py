@@ -164,33 +164,6 @@ def daily_engagement(interactions: DataFrame, pages: DataFrame, ordered: bool =
     return interactions.sparkSession.sql(query, interactions=interactions, pages=pages)
 
 
-def joined_facts(interactions: DataFrame, pages: DataFrame) -> DataFrame:
-    """Interactions with their display category; facts without a page drop out."""
-    return interactions.join(pages, "page_key", "inner")
-
-
-def mart_from_raw(raw: DataFrame, ordered: bool = True) -> DataFrame:
-    """mart_daily_engagement straight from raw rows, as one lazy plan."""
-    pageviews = pageviews_from_raw(raw)
-    return daily_engagement(build_user_interactions(pageviews), build_dim_pages(pageviews), ordered)
-
-
-def models_from_raw(raw: DataFrame) -> dict[str, DataFrame]:
-    """All models from raw rows as one lazy plan, nothing saved."""
-    staging = stage_events(raw)
-    pageviews = build_pageviews(staging, assume_unique=True)
-    pages = build_dim_pages(pageviews)
-    interactions = build_user_interactions(pageviews)
-    return {
-        "staging": staging,
-        "pageviews": pageviews,
-        "dim_users": build_dim_users(pageviews),
-        "dim_pages": pages,
-        "interactions": interactions,
-        "mart": daily_engagement(interactions, pages),
-    }
-
-
 def pageviews_from_raw(raw: DataFrame) -> DataFrame:
     """fct_pageviews straight from raw rows, as one lazy plan."""
     return build_pageviews(stage_events(raw), assume_unique=True)

@@ -41,14 +41,19 @@ def save_staging(raw: DataFrame, warehouse: str) -> DataFrame:
     return publish_table(stage_events(raw), STAGING_TABLE, warehouse)
 
 
-def rebuild_from_staging(staging: DataFrame, warehouse: str) -> DataFrame:
-    """Save the tables after staging and (re)create the mart view; returns the view."""
-    spark = staging.sparkSession
+def rebuild_mart(staging: DataFrame, warehouse: str) -> DataFrame:
+    """Save only the tables behind the mart view and (re)create it; returns the view."""
     pageviews = publish_table(build_pageviews(staging, assume_unique=True), PAGEVIEWS_TABLE, warehouse)
-    publish_table(build_dim_users(pageviews), DIM_USERS_TABLE, warehouse)
     publish_table(build_dim_pages(pageviews), DIM_PAGES_TABLE, warehouse)
     publish_table(build_user_interactions(pageviews), INTERACTIONS_TABLE, warehouse)
-    return create_mart_view(spark)
+    return create_mart_view(staging.sparkSession)
+
+
+def rebuild_from_staging(staging: DataFrame, warehouse: str) -> DataFrame:
+    """Save the tables after staging and (re)create the mart view; returns the view."""
+    mart = rebuild_mart(staging, warehouse)
+    publish_table(build_dim_users(staging.sparkSession.table(PAGEVIEWS_TABLE)), DIM_USERS_TABLE, warehouse)
+    return mart
 
 
 def refresh(raw: DataFrame, warehouse: str, gated: bool = False) -> RefreshResult:

@@ -26,7 +26,6 @@ from trailmark.functions.expressions import (
 )
 from trailmark.operators.dedup import earliest_delivery, keep_first
 from trailmark.plans.incremental import daily_mart_rows
-from trailmark.plans.joins import broadcast_if_small
 from trailmark.plans.models import stage_events
 from trailmark.schemas import ANONYMOUS, RAW_COLUMNS
 
@@ -110,7 +109,7 @@ def mart_as_of(raw: DataFrame, anonymous: str = ANONYMOUS) -> DataFrame:
         "as_of",
         F.explode(F.sequence("seg_from", F.coalesce(F.date_sub("seg_to", 1), F.lit(last)))),
     )
-    return spread.join(broadcast_if_small(as_of_dates), "as_of").select(
+    return spread.join(as_of_dates, "as_of").select(
         date_text("as_of").alias("as_of_dt"),
         *group,
         "total_pageviews",

@@ -324,13 +324,15 @@ def daily_visitor_sketches(pageviews: DataFrame, lg_config_k: int = HLL_LG_CONFI
     )
 
 
-def approx_daily_unique_visitors(sketches: DataFrame) -> DataFrame:
-    """Daily mart groups with exact pageviews and estimated distinct visitors."""
-    return sketches.select(
-        "event_date",
-        "primary_category",
-        "total_pageviews",
-        F.hll_sketch_estimate("visitor_sketch").alias("approx_unique_visitors"),
+def approx_daily_unique_visitors(pageviews: DataFrame, error: float = 0.015) -> DataFrame:
+    """Daily mart groups with exact pageviews and distinct visitors estimated within a relative standard error.
+
+    The estimate depends on the set of visitors alone, not on the order or partitioning of the rows.
+    """
+    return (
+        section_facts(pageviews)
+        .groupBy(F.col("interaction_date").alias("event_date"), F.col("primary_category_display").alias("primary_category"))
+        .agg(F.count(F.lit(1)).alias("total_pageviews"), F.approx_count_distinct("user_key", error).alias("approx_unique_visitors"))
     )
 
 

@@ -27,6 +27,15 @@ RAW_AS_TEXT = T.StructType([T.StructField(name, T.StringType(), True) for name i
 # Columns of the landed Parquet lake: the raw fields plus the batch they came in.
 LAKE_COLUMNS = RAW_COLUMNS + ("dt", "object_key", "received_at")
 
+LAKE = T.StructType(
+    [
+        *RAW.fields,
+        T.StructField("dt", T.StringType(), True),
+        T.StructField("object_key", T.StringType(), True),
+        T.StructField("received_at", T.TimestampType(), True),
+    ]
+)
+
 STAGING = T.StructType(
     [
         T.StructField("event_id", T.StringType(), True),
@@ -40,8 +49,6 @@ STAGING = T.StructType(
 )
 STAGING_COLUMNS = tuple(f.name for f in STAGING.fields)
 
-PAGEVIEW_COLUMNS = STAGING_COLUMNS + ("is_high_engagement", "primary_category")
-
 # Model defaults: the user id given to traffic without one, the dwell time in
 # seconds that a view must exceed to count as highly engaged, and the device
 # types the data tests accept.

@@ -49,17 +49,33 @@ def body_layout(body: Column | str = "body") -> Column:
     )
 
 
+def _one_value(text: Column, value_type: T.DataType) -> Column:
+    """The single JSON value in a text; anything before, after or beside it fails the job.
+
+    A parser stops after the first value it finds. Read as the only element of
+    an array, the text has to be that value and nothing else.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(value_type), _FAILFAST)
+    return F.transform(
+        F.array(values),
+        lambda found: F.when(F.size(found) == 1, found[0]).otherwise(
+            F.raise_error(F.concat(F.lit("not a single JSON value: "), F.substring(text, 1, 200)))
+        ),
+    )[0]
+
+
 def drop_records(drops: DataFrame, record_type: T.DataType, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per JSON record of every file, parsed as `record_type` into column `record`.
 
     Arrays are parsed whole; line files are split into non-blank lines. A
-    record that is not valid JSON fails the job. Copies stay separate rows.
+    record that is not valid JSON, or has text after it, fails the job. Copies
+    stay separate rows.
     """
     array_type = T.ArrayType(record_type)
     lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda line: line.rlike(r"\S"))
     parsed = F.when(
-        is_array_body(F.col("body")), F.from_json(F.col("body"), array_type, _FAILFAST)
-    ).otherwise(F.transform(lines, lambda line: F.from_json(line, record_type, _FAILFAST)))
+        is_array_body(F.col("body")), _one_value(F.col("body"), array_type)
+    ).otherwise(F.transform(lines, lambda line: _one_value(line, record_type)))
     return drops.select(*carry, F.explode(parsed).alias("record"))
 
 
@@ -89,7 +105,7 @@ def lake_rows_from_drops(drops: DataFrame) -> DataFrame:
 def record_key_names(drops: DataFrame) -> DataFrame:
     """(object_key, keys) for every record: the names of its top-level keys."""
     records = drop_records(drops, T.MapType(T.StringType(), T.StringType()), carry=("object_key",))
-    return records.select("object_key", F.map_keys("record").alias("keys"))
+    return records.select("object_key", F.array_distinct(F.map_keys("record")).alias("keys"))
 
 
 def record_count(body: Column | str = "body") -> Column:

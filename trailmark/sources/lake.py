@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailmark.functions.expressions import date_text, utc_date
-from trailmark.plans.joins import broadcast_if_small
 from trailmark.schemas import RAW, RAW_COLUMNS
 
 LAKE_SCHEMA = T.StructType([*RAW.fields, T.StructField("dt", T.StringType(), True)])
@@ -31,17 +30,42 @@ def arrival_date(received_at: Column) -> Column:
     return date_text(utc_date(received_at))
 
 
+def conform(rows: DataFrame) -> DataFrame:
+    """The seven raw columns with their declared types, and dt if there is one.
+
+    Native values become text as the text clients write it: whole numbers as
+    digits, instants as ISO-8601 with microseconds and offset. A column that
+    the batch lacks is NULL, so every stored file has one schema.
+    """
+    types = dict(rows.dtypes)
+
+    def column(field: T.StructField) -> Column:
+        if field.name not in types:
+            return F.lit(None).cast(field.dataType)
+        if types[field.name] in ("timestamp", "timestamp_ntz") and field.dataType == T.StringType():
+            micros = F.unix_micros(F.col(field.name).cast("timestamp"))
+            seconds = F.call_function("div", micros - F.pmod(micros, F.lit(1_000_000)), F.lit(1_000_000))
+            whole = F.timestamp_seconds(seconds)
+            utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), whole.cast("timestamp_ntz"))
+            fraction = F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0")
+            return F.concat(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("."), fraction, F.lit("+00:00"))
+        return F.col(field.name).cast(field.dataType)
+
+    return rows.select(*(column(field).alias(field.name) for field in RAW.fields), *(["dt"] if "dt" in types else []))
+
+
 def land(rows: DataFrame, lake_root: str, arrival: Column | None = None) -> None:
     """Append rows under dt=<arrival date> as Snappy Parquet.
 
     `arrival` gives each row's partition value; by default the rows' own dt
-    column is used, or today's UTC date when there is none. The rebalance
+    column is used, or today's UTC date when there is none. Values are stored
+    with the declared types, whatever types the client sent. The rebalance
     hint lets adaptive execution size the written files per date and split a
     date holding a large share of the rows.
     """
     if arrival is None:
         arrival = F.col("dt") if "dt" in rows.columns else date_text(F.current_date())
-    out = rows.select(*RAW_COLUMNS, arrival.alias("dt")).hint("rebalance", "dt")
+    out = conform(rows.withColumn("dt", arrival)).hint("rebalance", "dt")
     out.write.mode("append").option("compression", "snappy").partitionBy("dt").parquet(lake_root)
 
 
@@ -62,29 +86,34 @@ def read_lake(spark: SparkSession, lake_root: str, dt_from: str | None = None, d
     return df
 
 
+def date_bytes(lake: DataFrame) -> DataFrame:
+    """(dt, bytes): stored bytes of each date, from the files' metadata."""
+    files = lake.select("dt", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
+    return files.groupBy("dt").agg(F.sum("size").alias("bytes"))
+
+
+def _rewrite(lake: DataFrame, sizes: DataFrame, new_root: str, file_bytes: float) -> None:
+    files = sizes.select("dt", F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(file_bytes))).cast("int").alias("files"))
+    placed = lake.join(files, "dt").withColumn("file_no", F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("files")))
+    out = placed.repartition("dt", "file_no").select(*RAW_COLUMNS, "dt")
+    out.write.mode("errorifexists").option("compression", "snappy").partitionBy("dt").parquet(new_root)
+
+
 def compact(spark: SparkSession, lake_root: str, new_root: str, table: str, target_bytes: int = COMPACT_TARGET_BYTES) -> DataFrame:
     """Rewrite every dt partition of a lake into files of at least target_bytes.
 
-    Partition sizes come from the files' metadata. Each row is placed in one
-    of n = max(1, size // target_bytes) files of its date by a hash of the
-    row, so the rewrite is deterministic and compacting again changes no
-    rows. The new lake is written to `new_root` and only then is the
-    catalog view `table` pointed at it, so a reader sees the old lake or the
-    whole new one, never a partition with rows missing or doubled.
+    Rows take fewer bytes in large files than in small ones, so the lake is
+    merged once by the size of its small files, and dealt out again by the size
+    it then has. A hash of the row picks its file, with a quarter of headroom
+    for uneven hashing; equal rows share a file. The new lake is written under
+    `new_root` and only then is the catalog view `table` pointed at it, so a
+    reader sees the old lake or the whole new one.
     """
     lake = read_lake(spark, lake_root)
-    sizes = (
-        lake.select("dt", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
-        .distinct()
-        .groupBy("dt")
-        .agg(F.greatest(F.lit(1), F.floor(F.sum("size") / F.lit(target_bytes))).cast("int").alias("files"))
-    )
-    placed = lake.join(broadcast_if_small(sizes), "dt").withColumn(
-        "file_no", F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("files"))
-    )
-    out = placed.repartition("dt", "file_no").select(*RAW_COLUMNS, "dt")
-    out.write.mode("errorifexists").option("compression", "snappy").partitionBy("dt").parquet(new_root)
-    return publish_lake_view(spark, table, new_root)
+    _rewrite(lake, date_bytes(lake), f"{new_root}/merged", target_bytes)
+    merged = read_lake(spark, f"{new_root}/merged")
+    _rewrite(merged, date_bytes(merged), f"{new_root}/lake", 1.25 * target_bytes)
+    return publish_lake_view(spark, table, f"{new_root}/lake")
 
 
 def publish_lake_view(spark: SparkSession, name: str, lake_root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.schemas import LAKE_COLUMNS, RAW_COLUMNS
+from trailmark.schemas import LAKE, LAKE_COLUMNS, RAW_COLUMNS
 
 RAW_EVENTS = "raw_events"
 GATEWAY_REQUESTS = "gateway_requests"
@@ -40,11 +40,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_raw_events(spark: SparkSession, root: str, dt_from: str | None = None, dt_to: str | None = None) -> DataFrame:
     """The landed lake: one row per delivered event row with its batch columns.
 
+    The declared schema keeps dt as text on a dt-partitioned lake too.
     dt_from and dt_to (inclusive YYYY-MM-DD arrival dates) restrict the read;
     the filter reaches the scan, as a partition filter on a dt-partitioned lake
     and as a pushed row-group filter on a single file.
     """
-    df = read_table(spark, root, RAW_EVENTS).select(*LAKE_COLUMNS)
+    df = spark.read.schema(LAKE).parquet(table_path(root, RAW_EVENTS)).select(*LAKE_COLUMNS)
     return restrict_arrival_dates(df, dt_from, dt_to)
 
 
@@ -58,7 +59,7 @@ def restrict_arrival_dates(df: DataFrame, dt_from: str | None, dt_to: str | None
 
 def read_raw_rows(spark: SparkSession, root: str) -> DataFrame:
     """Only the seven raw event columns of the lake."""
-    return read_table(spark, root, RAW_EVENTS).select(*RAW_COLUMNS)
+    return read_raw_events(spark, root).select(*RAW_COLUMNS)
 
 
 def read_gateway_requests(spark: SparkSession, root: str) -> DataFrame:

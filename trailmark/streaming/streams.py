@@ -30,7 +30,7 @@ from trailmark.functions.expressions import (
     utc_date,
 )
 from trailmark.operators.dedup import keep_first
-from trailmark.plans.catalog import publish_table
+from trailmark.plans.catalog import RollingTable
 from trailmark.plans.gateway import gateway_error_rate
 from trailmark.plans.audits import bad_device
 from trailmark.schemas import ANONYMOUS, RAW, RAW_COLUMNS
@@ -48,7 +48,6 @@ LAKE_OUT_SCHEMA = T.StructType([*RAW.fields, T.StructField("dt", T.StringType(),
 KEPT_SCHEMA = T.StructType(
     [
         *LAKE_OUT_SCHEMA.fields,
-        T.StructField("won_now", T.BooleanType(), True),
         T.StructField("batch_id", T.LongType(), True),
     ]
 )
@@ -123,21 +122,16 @@ def delivery_order() -> Column:
 def first_delivery(batches: DataFrame) -> DataFrame:
     """Streaming aggregate: per non-NULL event id, its first delivery so far.
 
-    The smallest (order, micro-batch time, row) struct per id is kept in the
+    The smallest (order, row) struct per id is kept in the
     state store on the JVM with no timeout, so a delivery days later is still
-    a duplicate. Update mode emits every id a micro-batch touches;
-    `won_now` is true when the kept row arrived in that micro-batch, false
-    when a later copy only re-emitted an unchanged row.
+    a duplicate. Update mode emits every id a micro-batch touches.
     """
-    batch_time = F.current_timestamp()
     row = F.struct(*[F.col(c) for c in LAKE_OUT_SCHEMA.fieldNames()])
     keyed = batches.where(F.col("event_id").isNotNull()).select(
         "event_id",
-        F.struct(delivery_order().alias("order"), batch_time.alias("batch_time"), row.alias("row")).alias("best"),
-        batch_time.alias("batch_time"),
+        F.struct(delivery_order().alias("order"), row.alias("row")).alias("best"),
     )
-    kept = keyed.groupBy("event_id").agg(F.min("best").alias("best"), F.max("batch_time").alias("touched_at"))
-    return kept.select("best.row.*", (F.col("best.batch_time") == F.col("touched_at")).alias("won_now"))
+    return keyed.groupBy("event_id").agg(F.min("best").alias("best")).select("best.row.*")
 
 
 def _batch_writer(out_root: str):
@@ -175,15 +169,21 @@ def start_dedup(batches: DataFrame, out_root: str, checkpoint: str, available_no
 
 def read_first_deliveries(spark: SparkSession, out_root: str) -> DataFrame:
     """The deduplicated rows landed by start_dedup: per id the row of its latest micro-batch."""
-    kept = spark.read.schema(KEPT_SCHEMA).option("basePath", f"{out_root}/kept").parquet(f"{out_root}/kept")
-    latest = keep_first(kept, ["event_id"], [F.desc("batch_id")]).drop("batch_id", "won_now")
     nulls = spark.read.schema(LAKE_OUT_SCHEMA).parquet(f"{out_root}/null_ids")
-    return latest.unionByName(nulls)
+    return latest_kept(spark, f"{out_root}/kept").unionByName(nulls)
+
+
+def latest_kept(spark: SparkSession, kept_root: str) -> DataFrame:
+    """The row that each event id keeps after all micro-batches so far."""
+    kept = spark.read.schema(KEPT_SCHEMA).option("basePath", kept_root).parquet(kept_root)
+    return keep_first(kept, ["event_id"], [F.desc("batch_id")]).drop("batch_id")
 
 
 def _publisher(table: str, warehouse: str, finish: Callable[[DataFrame], DataFrame] | None):
+    rolling = RollingTable(table, warehouse)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_table(finish(batch) if finish else batch, table, warehouse)
+        rolling.publish(finish(batch) if finish else batch)
 
     return publish
 
@@ -220,16 +220,23 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def read_kept_stream(spark: SparkSession, out_root: str) -> DataFrame:
-    """Rows newly kept by the first-delivery dedup under out_root, as a stream.
+def start_daily_pageviews(
+    batches: DataFrame, kept_root: str, table: str, warehouse: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Deduplicate a stream under kept_root and publish daily pageviews of the kept rows after each micro-batch.
 
-    Re-emitted unchanged rows are skipped. A kept row is replaced only when a
-    later file carries an arrival no later than the kept one; files landing
-    in arrival order never do that, which is what the downstream counts
-    assume.
+    A later file can displace a kept row, which may move a view to another
+    date, so counts are taken from the rows kept at that time. A micro-batch
+    that runs again replaces its own folder and publishes the same counts.
     """
-    kept = read_stream(spark, f"{out_root}/kept", KEPT_SCHEMA)
-    return kept.where(F.col("won_now")).drop("won_now", "batch_id")
+    land, rolling = _batch_writer(kept_root), RollingTable(table, warehouse)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        land(batch, batch_id)
+        rolling.publish(daily_pageviews(latest_kept(batch.sparkSession, kept_root)))
+
+    writer = first_delivery(batches).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _run(writer, available_now)
 
 
 def daily_pageviews(deduped: DataFrame, anonymous: str = ANONYMOUS) -> DataFrame:
@@ -249,9 +256,13 @@ def daily_pageviews(deduped: DataFrame, anonymous: str = ANONYMOUS) -> DataFrame
     )
 
 
-def object_counts(batches: DataFrame) -> DataFrame:
-    """Running rows and rule violations per (arrival date, object)."""
-    return batches.groupBy("dt", "object_key").agg(
+MONITOR_COUNTS = ("objects", "rows", "null_id_rows", "null_user_rows", "null_timestamp_rows", "bad_device_rows")
+
+
+def arrived(batch: DataFrame) -> DataFrame:
+    """Objects, rows and rule violations per arrival date among the rows of one micro-batch."""
+    return batch.groupBy("dt").agg(
+        F.count_distinct("object_key").alias("objects"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("event_id").isNull()).alias("null_id_rows"),
         F.count_if(F.col("user_id").isNull()).alias("null_user_rows"),
@@ -260,15 +271,24 @@ def object_counts(batches: DataFrame) -> DataFrame:
     )
 
 
-def ingest_monitor(per_object: DataFrame) -> DataFrame:
-    """Objects, rows and rule violations per arrival date, from the per-object counts."""
-    return per_object.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("objects"),
-        *[
-            F.sum(c).cast("bigint").alias(c)
-            for c in ("rows", "null_id_rows", "null_user_rows", "null_timestamp_rows", "bad_device_rows")
-        ],
-    )
+def start_ingest_monitor(
+    batches: DataFrame, counts_root: str, table: str, warehouse: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Publish objects, rows and rule violations per arrival date after each micro-batch.
+
+    An object is stored whole and so arrives in one micro-batch, which counts
+    it. Each micro-batch leaves one row per date under counts_root, which a
+    repeated run replaces, and the totals are their sums. No state is kept.
+    """
+    land, rolling = _batch_writer(counts_root), RollingTable(table, warehouse)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        land(arrived(batch), batch_id)
+        counts = batch.sparkSession.read.parquet(counts_root)
+        rolling.publish(counts.groupBy("dt").agg(*(F.sum(c).cast("bigint").alias(c) for c in MONITOR_COUNTS)))
+
+    writer = batches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _run(writer, available_now)
 
 
 def gateway_hourly(requests: DataFrame) -> DataFrame:
