@@ -163,6 +163,7 @@ def open_pairs(lists: DataFrame, percent: int) -> DataFrame:
         .groupBy("key", "block")
         .agg(
             F.collect_list(entry).alias("sets"),
+            F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"),
             F.min("size").alias("low"),
             F.max("size").alias("high"),
             F.min("component").alias("one"),
@@ -177,15 +178,16 @@ def open_pairs(lists: DataFrame, percent: int) -> DataFrame:
     )
     most = 1 - percent / 100
 
-    def unpack(entries: list[dict]) -> tuple[np.ndarray, ...]:
-        columns = [np.array([entry[name] for entry in entries]) for name in ("set_id", "component", "distance", "size")]
-        return *columns, np.array([entry["sketch"] for entry in entries], np.int64).view(np.uint64)
+    def unpack(column: pa.ListArray) -> list[tuple[np.ndarray, ...]]:
+        """For each list its sets as arrays: id, component, distance, size and sketch."""
+        sets, cuts = column.flatten(), np.cumsum(column.value_lengths().to_numpy())[:-1]
+        columns = [sets.field(name).to_numpy() for name in ("set_id", "component", "distance", "size")]
+        columns.append(sets.field("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS))
+        return list(zip(*(np.split(values, cuts) for values in columns), strict=True))
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                a = unpack(batch.column("left")[row].as_py())
-                b = unpack(batch.column("right")[row].as_py())
+            for a, b in zip(unpack(batch.column("left")), unpack(batch.column("right")), strict=True):
                 found = []
                 for k in range(len(a[0])):
                     size = a[3][k] + b[3]
@@ -198,8 +200,9 @@ def open_pairs(lists: DataFrame, percent: int) -> DataFrame:
                 pairs = np.unique(np.concatenate(found, axis=1), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
-    arrays = meeting.select(F.col("l.sets").alias("left"), F.col("r.sets").alias("right"))
-    return arrays.mapInArrow(test, "a long, b long").distinct()
+    # Similar sets share many lists; one with the same members says nothing new.
+    arrays = meeting.select(F.col("l.sets").alias("left"), F.col("r.sets").alias("right"), F.col("l.members").alias("one"), F.col("r.members").alias("other"))
+    return arrays.dropDuplicates(["one", "other"]).select("left", "right").mapInArrow(test, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:

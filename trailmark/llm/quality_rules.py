@@ -72,14 +72,30 @@ def measured(docs: DataFrame) -> DataFrame:
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
             "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
             "n_repeat_words": repeated_words(F.col("__words"), 8).cast("long"),
-            # Copies of a document, even slightly changed ones, share their smallest word hash.
-            "__document": F.array_min(F.transform("__words", lambda word: F.xxhash64(word))),
-            "__lines": F.transform("__lines", lambda x: F.struct(line_hash(x).alias("line"), F.char_length(x).alias("chars"))),
+            "__lines": F.transform(
+                "__lines", lambda x: F.struct(line_hash(x).alias("line"), F.char_length(x).alias("chars"), smallest_word(x).alias("word"))
+            ),
             "__row": F.monotonically_increasing_id(),
         }
     ).drop("__words")
 
 
+def smallest_word(line: Column) -> Column:
+    return F.array_min(F.transform(words_of(line), lambda word: F.xxhash64(word)))
+
+
+def placed_lines(rows: DataFrame) -> DataFrame:
+    """(__row, source, line, chars, document) for every line of measured documents.
+
+    `document` tells documents apart by the smallest word hash of their other
+    lines, which copies share even if they are slightly changed.
+    """
+    two = F.slice(F.sort_array(F.transform("__lines", lambda x: x["word"])), 1, 2)
+    lines = rows.select("__row", F.coalesce("source", F.lit("")).alias("source"), two.alias("two"), F.inline("__lines"))
+    document = F.when(F.col("word") == F.get("two", F.lit(0)), F.get("two", F.lit(1))).otherwise(F.get("two", F.lit(0)))
+    return lines.select("__row", "source", "line", "chars", document.alias("document"))
+
+
 def boilerplate_lines(lines: DataFrame, max_documents: int, min_variety: float) -> DataFrame:
     """(source, line) for lines in more than `max_documents` different documents of a source.
 
@@ -87,7 +103,7 @@ def boilerplate_lines(lines: DataFrame, max_documents: int, min_variety: float)
     documents with a line are different ones, the line belongs to a text that
     was copied often, and stays.
     """
-    by_document = lines.groupBy("source", "line", "__document").agg(F.count_distinct("__row").alias("rows"))
+    by_document = lines.groupBy("source", "line", "document").agg(F.count_distinct("__row").alias("rows"))
     counts = by_document.groupBy("source", "line").agg(F.count("*").alias("documents"), F.sum("rows").alias("rows"))
     return counts.where((F.col("documents") > max_documents) & (F.col("documents") >= min_variety * F.col("rows")))
 
@@ -103,7 +119,7 @@ def judge(docs: DataFrame, max_documents: int = 50, min_variety: float = 0.2, mi
     repeated rows are judged alike. An empty table gives no rows.
     """
     rows = save_and_reread(measured(docs.drop("base_failed", "kept", "boilerplate")), "measured_documents")
-    lines = rows.select("__row", "__document", F.coalesce("source", F.lit("")).alias("source"), F.inline("__lines"))
+    lines = placed_lines(rows)
     common = boilerplate_lines(lines, max_documents, min_variety).select("source", "line")
     found = lines.join(common, ["source", "line"]).groupBy("__row").agg(
         F.sum("chars").alias("__removed"), F.collect_set("line").alias("boilerplate")
@@ -112,7 +128,7 @@ def judge(docs: DataFrame, max_documents: int = 50, min_variety: float = 0.2, mi
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = total - F.coalesce("__removed", F.lit(0)) >= min_left * total
     judged = rows.join(found, "__row", "left").withColumns({"base_failed": failed, "kept": ~failed & left})
-    return judged.drop("__row", "__document", "__lines", "__removed")
+    return judged.drop("__row", "__lines", "__removed")
 
 
 def apply_rules(docs: DataFrame, **limits: float) -> DataFrame:
