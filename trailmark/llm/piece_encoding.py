@@ -19,6 +19,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 SPACE_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+BLOCK_CHARACTERS = 1_000_000
 # White space to Python but not to the tokenizers' patterns.
 SEPARATOR_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -37,18 +38,44 @@ class PieceEncoder:
     """
 
     def __init__(
-        self, encode_pieces: Callable[[list[str]], list[bytes]], specials: Iterable[str], max_pieces: int = 500_000
+        self, encode_pieces: Callable[[list[str]], list[bytes]], specials: Iterable[str], max_pieces: int = 1_000_000
     ):
         self.encode_pieces = encode_pieces
         self.specials = tuple(specials)
         self.max_pieces = max_pieces
         self.known: dict[str, bytes | None] = {}
-        self.newline = encode_pieces(["\n"])[0]
+        self.newline = self.whole("\n")
+
+    def whole(self, text: str) -> bytes:
+        return self.encode_pieces([text])[0] if text else b""
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, encoded in blocks of about a million characters, whose pieces are held at once."""
+        out: list[bytes] = []
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= BLOCK_CHARACTERS or end == len(texts):
+                out += self.encode_block(texts[start:end])
+                start, size = end, 0
+        return out
+
+    def encode_block(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > self.max_pieces:
+            self.known.clear()
         split = [self.split(text) for text in texts]
-        self.learn(split)
-        return [self.join(text, pieces) for text, pieces in zip(texts, split, strict=True)]
+        found = [list(map(self.known.get, pieces)) for pieces in split]
+        new: set[str] = set()
+        for pieces, ids in zip(split, found, strict=True):
+            if None in ids:
+                new.update(piece for piece, known in zip(pieces, ids, strict=True) if known is None)
+        self.learn(new.difference(self.known))
+        out = []
+        for text, pieces, ids in zip(texts, split, found, strict=True):
+            if None in ids:
+                ids = list(map(self.known.__getitem__, pieces))
+            out.append(self.join(text, ids))
+        return out
 
     def split(self, text: str) -> list[str]:
         """Pieces of the text: one that starts with a newline follows it, any other follows a space."""
@@ -56,13 +83,7 @@ class PieceEncoder:
             return []
         return ("\n" + text).replace("\n", " \n").split(" ")[1:]
 
-    def learn(self, split: list[list[str]]) -> None:
-        if len(self.known) > self.max_pieces:
-            self.known.clear()
-        new: set[str] = set()
-        for pieces in split:
-            new.update(pieces)
-        new.difference_update(self.known)
+    def learn(self, new: set[str]) -> None:
         plain = []
         for piece in new:
             word = piece.removeprefix("\n")
@@ -74,16 +95,13 @@ class PieceEncoder:
         for piece, ids in zip(plain, self.encode_pieces(texts), strict=True):
             self.known[piece] = self.newline + ids if piece[0] == "\n" else ids
 
-    def join(self, text: str, pieces: list[str]) -> bytes:
-        if not text:
-            return b""
-        if not pieces:
-            return self.encode_pieces([text])[0]
-        found = list(map(self.known.__getitem__, pieces))
+    def join(self, text: str, found: list[bytes | None]) -> bytes:
+        if not found:
+            return self.whole(text)
         if None not in found:
             return b"".join(found)[len(self.newline) :]
         first, *rest = SPACE_BETWEEN_WORDS.split(text)
-        return b"".join([self.encode_pieces([first])[0], *(self.known.get(x) or self.encode_pieces([" " + x])[0] for x in rest)])
+        return b"".join([self.whole(first), *(self.known.get(x) or self.whole(" " + x) for x in rest)])
 
 
 class WordEncoder(PieceEncoder):
@@ -94,23 +112,40 @@ class WordEncoder(PieceEncoder):
             return []
         return text.split()
 
-    def learn(self, split: list[list[str]]) -> None:
-        if len(self.known) > self.max_pieces:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self.encode_pieces(new), strict=True))
+    def learn(self, new: set[str]) -> None:
+        pieces = list(new)
+        self.known.update(zip(pieces, self.encode_pieces(pieces), strict=True))
 
-    def join(self, text: str, pieces: list[str]) -> bytes:
-        if not pieces:
-            return self.encode_pieces([text])[0] if text else b""
-        return b"".join(map(self.known.__getitem__, pieces))
+    def join(self, text: str, found: list[bytes | None]) -> bytes:
+        return b"".join(found) if found else self.whole(text)
 
 
-def library_pieces(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """Encode strings with the tokenizers library, each on its own."""
+def library_pieces(tokenizer: Tokenizer, separator: str) -> Callable[[list[str]], list[bytes]]:
+    """Encode strings with the tokenizers library as if each stood alone.
+
+    A call costs more than a short string, so strings are joined by a separator
+    that always becomes one token of its own, and the ids are cut there. Strings
+    that hold the separator's characters are encoded by themselves.
+    """
+    mark = separator.strip(" ")
+    cut = tokenizer.encode(separator, add_special_tokens=False).ids
 
     def encode(pieces: list[str]) -> list[bytes]:
-        return [as_bytes(x.ids) for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        out: dict[int, bytes] = {}
+        joined = [i for i, piece in enumerate(pieces) if mark not in piece and piece] if len(cut) == 1 and len(pieces) > 1 else []
+        blocks = [joined[at : at + 64] for at in range(0, len(joined), 64)]
+        texts = [separator.join([pieces[i] for i in block]) for block in blocks]
+        for block, encoded in zip(blocks, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, "<u4")
+            ends = [*np.flatnonzero(ids == cut[0]).tolist(), len(ids)]
+            data, start = ids.tobytes(), 0
+            for i, end in zip(block, ends, strict=True):
+                out[i] = data[4 * start : 4 * end]
+                start = end + 1
+        alone = [i for i in range(len(pieces)) if i not in out] if len(out) < len(pieces) else []
+        for i in alone:
+            out[i] = as_bytes(tokenizer.encode(pieces[i], add_special_tokens=False).ids)
+        return [out[i] for i in range(len(pieces))]
 
     return encode
 
@@ -123,8 +158,9 @@ def encoder(definition: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     specials = [token["content"] for token in spec["added_tokens"]]
-    kind = WordEncoder if drops_white_space(spec) else PieceEncoder
-    return kind(library_pieces(tokenizer), specials)
+    if drops_white_space(spec):
+        return WordEncoder(library_pieces(tokenizer, " \0 "), specials)
+    return PieceEncoder(library_pieces(tokenizer, "\n"), specials)
 
 
 def drops_white_space(spec: dict) -> bool:
