@@ -32,7 +32,7 @@ from trailmark.llm.components import connected
 from trailmark.llm.tables import save_and_reread
 from trailmark.llm.text_hashing import hash_runs, hash_words, mix, slices
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SKETCH_WORDS = 8
 BLOCK = 2048
 

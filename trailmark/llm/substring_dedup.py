@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from trailmark.llm.text_hashing import Words, hash_runs, hash_words, mix, slices, starts_of_runs
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 BLOCK_BITS = 20
 NO_ID = (1 << 63) - 1
 SKETCH_SALTS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25))
