@@ -11,9 +11,12 @@ hold a special token go to the tokenizer whole.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import compress, count
+from operator import not_
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -63,19 +66,18 @@ class PieceEncoder:
     def encode_block(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.max_pieces:
             self.known.clear()
-        split = [self.split(text) for text in texts]
-        found = [list(map(self.known.get, pieces)) for pieces in split]
-        new: set[str] = set()
-        for pieces, ids in zip(split, found, strict=True):
-            if None in ids:
-                new.update(piece for piece, known in zip(pieces, ids, strict=True) if known is None)
-        self.learn(new.difference(self.known))
-        out = []
-        for text, pieces, ids in zip(texts, split, found, strict=True):
-            if None in ids:
-                ids = list(map(self.known.__getitem__, pieces))
-            out.append(self.join(text, ids))
-        return out
+        found, missing = [], []
+        for text in texts:
+            pieces = self.split(text)
+            ids = list(map(self.known.get, pieces))
+            places = list(compress(count(), map(not_, ids)))
+            found.append(ids)
+            missing.append((places, [pieces[i] for i in places]))
+        self.learn({piece for _, pieces in missing for piece in pieces if piece not in self.known})
+        for ids, (places, pieces) in zip(found, missing, strict=True):
+            for i, piece in zip(places, pieces, strict=True):
+                ids[i] = self.known[piece]
+        return [self.join(text, ids) for text, ids in zip(texts, found, strict=True)]
 
     def split(self, text: str) -> list[str]:
         """Pieces of the text: one that starts with a newline follows it, any other follows a space."""
@@ -84,16 +86,12 @@ class PieceEncoder:
         return ("\n" + text).replace("\n", " \n").split(" ")[1:]
 
     def learn(self, new: set[str]) -> None:
-        plain = []
-        for piece in new:
-            word = piece.removeprefix("\n")
-            if not word or word[0].isspace() or word[-1].isspace():
-                self.known[piece] = None  # next to more white space: what it becomes depends on its neighbours
-            else:
-                plain.append(piece)
-        texts = [piece[1:] if piece[0] == "\n" else " " + piece for piece in plain]
-        for piece, ids in zip(plain, self.encode_pieces(texts), strict=True):
-            self.known[piece] = self.newline + ids if piece[0] == "\n" else ids
+        self.known.update(dict.fromkeys(new))  # stays None next to more white space, where neighbours decide
+        words = [piece for piece in new if piece and piece == piece.strip()]
+        self.known.update(zip(words, self.encode_pieces([" " + word for word in words]), strict=True))
+        lines = [piece for piece in new if piece[:1] == "\n" and piece[1:] and piece[1:] == piece.strip()]
+        starts = self.encode_pieces([line[1:] for line in lines])
+        self.known.update((line, self.newline + ids) for line, ids in zip(lines, starts, strict=True))
 
     def join(self, text: str, found: list[bytes | None]) -> bytes:
         if not found:
@@ -130,29 +128,36 @@ def library_pieces(tokenizer: Tokenizer, separator: str) -> Callable[[list[str]]
     mark = separator.strip(" ")
     cut = tokenizer.encode(separator, add_special_tokens=False).ids
 
+    def alone(piece: str) -> bytes:
+        return as_bytes(tokenizer.encode(piece, add_special_tokens=False).ids)
+
     def encode(pieces: list[str]) -> list[bytes]:
-        out: dict[int, bytes] = {}
-        joined = [i for i, piece in enumerate(pieces) if mark not in piece and piece] if len(cut) == 1 and len(pieces) > 1 else []
-        blocks = [joined[at : at + 64] for at in range(0, len(joined), 64)]
-        texts = [separator.join([pieces[i] for i in block]) for block in blocks]
-        for block, encoded in zip(blocks, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+        if len(pieces) < 2 or len(cut) != 1:
+            return [alone(piece) for piece in pieces]
+        joined = [piece for piece in pieces if piece and mark not in piece]
+        texts = [separator.join(joined[at : at + 64]) for at in range(0, len(joined), 64)]
+        found: list[bytes] = []
+        for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             ids = np.array(encoded.ids, "<u4")
-            ends = [*np.flatnonzero(ids == cut[0]).tolist(), len(ids)]
-            data, start = ids.tobytes(), 0
-            for i, end in zip(block, ends, strict=True):
-                out[i] = data[4 * start : 4 * end]
-                start = end + 1
-        alone = [i for i in range(len(pieces)) if i not in out] if len(out) < len(pieces) else []
-        for i in alone:
-            out[i] = as_bytes(tokenizer.encode(pieces[i], add_special_tokens=False).ids)
-        return [out[i] for i in range(len(pieces))]
+            ends = (4 * np.flatnonzero(ids == cut[0])).tolist()
+            data = ids.tobytes()
+            found += [data[start:end] for start, end in zip([0, *[end + 4 for end in ends]], [*ends, len(data)], strict=True)]
+        if len(joined) == len(pieces):
+            return found
+        rest = iter(found)
+        return [next(rest) if piece and mark not in piece else alone(piece) for piece in pieces]
 
     return encode
 
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> PieceEncoder:
-    """The encoder of a tokenizer definition, kept for the life of the Python worker."""
+    """The encoder of a tokenizer definition, kept for the life of the Python worker.
+
+    Spark runs one task for each core, so the library's own threads are off
+    unless TOKENIZERS_PARALLELISM is set: they would only contend.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     spec = json.loads(definition)
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
