@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmark.plans import audits, gateway, reports
+from trailmark.plans import audits, gateway, reports, visits
 from trailmark.plans.models import pageviews_from_raw, stage_events
 from trailmark.sources.tables import read_gateway_requests, read_raw_events, read_raw_rows
 
@@ -17,6 +17,16 @@ def _pageviews(spark: SparkSession, root: str) -> DataFrame:
     return pageviews_from_raw(read_raw_rows(spark, root))
 
 
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of every user, separated by 30 minutes of inactivity."""
+    return visits.user_sessions(_pageviews(spark, root))
+
+
+def section_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Steps between site sections within visits, and the sections from which visitors leave."""
+    return visits.section_flow(_pageviews(spark, root))
+
+
 def duration_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts of suspicious dwell times."""
     return reports.duration_anomalies(_pageviews(spark, root))
