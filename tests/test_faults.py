@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trailmark.functions.expressions import utc_date
 from trailmark.jobs import lakes, models
 from trailmark.plans import audits, reports
+from trailmark.plans.refresh import changed_rows
 from trailmark.schemas import LAKE, RAW, RAW_COLUMNS
 from trailmark.session import fresh_workspace
 from trailmark.sources.json_lake import raw_rows_from_drops
@@ -145,5 +146,13 @@ def test_gated_refresh_keeps_later_tables_on_failure(spark):
     assert spark.table("fct_pageviews").collect() == before and spark.table("mart_daily_engagement").count() == 1
 
 
+def test_versions_are_compared_row_by_row(spark):
+    before = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "k string, v int")
+    after = spark.createDataFrame([("a", 1), ("b", None), ("c", 2)], "k string, v int")
+    assert tuple(changed_rows(before, after).first()) == (2, 3)
+    assert tuple(changed_rows(after, after).first()) == (0, 3)
+    assert tuple(changed_rows(after.limit(0), after.limit(0)).first()) == (0, 0)
+
+
 def test_raw_columns_are_the_declared_ones():
     assert tuple(RAW.fieldNames()) == RAW_COLUMNS

@@ -172,6 +172,31 @@ def test_gate_raises_with_the_report(spark, root):
         assert normalize(tuple(r) for r in failure.value.report) == normalize(want)
 
 
+def test_refresh_sets_bad_rows_aside(spark, root):
+    text = "\"timestamp\""
+    zoned = f"CASE WHEN regexp_matches({text}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {text} ELSE {text} || 'Z' END"
+    shape = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?"
+    fit = (
+        f"event_id IS NOT NULL AND regexp_full_match({text}, '{shape}') AND TRY_CAST({zoned} AS TIMESTAMPTZ) IS NOT NULL "
+        "AND (device IS NULL OR device IN ('desktop', 'mobile', 'tablet'))"
+    )
+    got = lakes.refresh_with_quarantine(spark, root).collect()
+    assert normalize(map(tuple, got)) == normalize(mart_where(root, fit))
+
+
+def test_failed_gate_is_reported_and_changes_no_later_table(spark, root):
+    rows = models.gated_refresh_on_failure(spark, root).collect()
+    tests = [r for r in rows if r.check_name != "unchanged"]
+    later = {r.subject: r for r in rows if r.check_name == "unchanged"}
+    assert len(tests) == len(later) == 5
+    assert not all(r.passed for r in tests)
+    assert all(r.passed and r.failures == 0 for r in later.values())
+    _, ((ids,),) = duckdb_rows(root, "SELECT count(DISTINCT event_id) + count_if(event_id IS NULL) // greatest(1, count_if(event_id IS NULL)) FROM raw_events")
+    assert {r.row_count for r in tests} == {ids}
+    before = mart_where(root, f"dt < '{arrival_dates(root)[-1]}'")
+    assert later["mart_daily_engagement"].row_count == len(before)
+
+
 def test_resent_batches_by_brute_force(spark, root):
     _, rows = duckdb_rows(root, f"SELECT object_key, dt, received_at, {RAW_SELECT} FROM raw_events")
     content: dict[str, Counter] = {}

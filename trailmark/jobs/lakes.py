@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from trailmark.plans import audits, json_audits
 from trailmark.plans.catalog import point_table
+from trailmark.plans.refresh import refresh
 from trailmark.schemas import RAW_COLUMNS
-from trailmark.session import fresh_workspace
+from trailmark.session import fresh_workspace, workspace
 from trailmark.sources.json_lake import lake_rows_from_drops
 from trailmark.sources.lake import compact, land_batch, publish_lake_view, read_lake
 from trailmark.sources.tables import read_json_drops, read_raw_events
@@ -71,6 +72,12 @@ def quarantine_invalid_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(QUARANTINE_TABLE).select(*RAW_COLUMNS, "object_key", "reason")
 
 
+def refresh_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Set bad rows aside with their reasons, then refresh every model from the rest behind the gate."""
+    quarantine_invalid_events(spark, root)
+    return refresh(spark.table(CLEAN_TABLE), workspace(spark, "warehouse"), gated=True).mart
+
+
 def json_layout_census(spark: SparkSession, root: str) -> DataFrame:
     """Files, records and bytes of the JSON lake per file layout."""
     return json_audits.json_layout_census(read_json_drops(spark, root))

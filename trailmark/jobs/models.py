@@ -8,12 +8,13 @@ shared workspace and are registered in the catalog under their model names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmark.operators.dedup import keep_earliest_delivery, keep_latest_instant
 from trailmark.operators.quality import REPORT_SCHEMA, enforce, quality_report
 from trailmark.plans import models
 from trailmark.plans.catalog import publish_table
-from trailmark.plans.refresh import rebuild_mart, refresh, save_staging
+from trailmark.plans.refresh import audit_gated_refresh, rebuild_mart, refresh, save_staging
 from trailmark.schemas import (
     DIM_PAGES_TABLE,
     DIM_USERS_TABLE,
@@ -101,6 +102,14 @@ def refresh_models_gated(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(result.report, REPORT_SCHEMA)
 
 
+def gated_refresh_on_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh without the latest arrival date, then with it behind the gate; report the tests and what changed."""
+    raw = read_raw_events(spark, root)
+    latest = raw.agg(F.max("dt")).first()[0]
+    refresh(raw.where(F.col("dt") < F.lit(latest)), warehouse(spark))
+    return audit_gated_refresh(raw, warehouse(spark))
+
+
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The five data tests on staging; raises QualityGateFailed when any test fails."""
     report = quality_report(stage_events(spark, root))

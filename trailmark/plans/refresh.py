@@ -11,8 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from trailmark.operators.quality import enforce, quality_report
+from trailmark.operators.quality import QualityGateFailed, enforce, quality_report
 from trailmark.plans.catalog import create_mart_view, publish_table
 from trailmark.plans.models import (
     build_dim_pages,
@@ -25,10 +26,13 @@ from trailmark.schemas import (
     DIM_PAGES_TABLE,
     DIM_USERS_TABLE,
     INTERACTIONS_TABLE,
+    MART_VIEW,
     PAGEVIEWS_TABLE,
     STAGING_TABLE,
 )
 
+LATER_TABLES = (PAGEVIEWS_TABLE, DIM_USERS_TABLE, DIM_PAGES_TABLE, INTERACTIONS_TABLE, MART_VIEW)
+
 
 @dataclass
 class RefreshResult:
@@ -66,3 +70,42 @@ def refresh(raw: DataFrame, warehouse: str, gated: bool = False) -> RefreshResul
     staging = save_staging(raw, warehouse)
     report = enforce(quality_report(staging)) if gated else None
     return RefreshResult(mart=rebuild_from_staging(staging, warehouse), report=report)
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: `failures`, the rows found in only one of two versions of a table, and `row_count` of the later one."""
+    sides = before.withColumn("side", F.lit(-1)).unionByName(after.withColumn("side", F.lit(1)))
+    per_row = sides.groupBy(*before.columns).agg(F.sum("side").alias("surplus"), F.count_if(F.col("side") == 1).alias("n"))
+    return per_row.agg(
+        F.coalesce(F.sum(F.abs("surplus")), F.lit(0)).alias("failures"), F.coalesce(F.sum("n"), F.lit(0)).alias("row_count")
+    )
+
+
+def audit_gated_refresh(raw: DataFrame, warehouse: str) -> DataFrame:
+    """Run a gated refresh over saved models and report its tests and what it changed.
+
+    Five rows are the data tests, with the size of the new staging table. Five
+    named 'unchanged' compare each later table with its version before the run.
+    A failed test ends the refresh, not this report.
+    """
+    spark = raw.sparkSession
+    before = {name: spark.table(name) for name in LATER_TABLES}  # these keep reading the version current now
+    try:
+        report = refresh(raw, warehouse, gated=True).report
+    except QualityGateFailed as failure:
+        report = failure.report
+    staged = spark.table(STAGING_TABLE).count()
+    tests = [(r.check_name, r.column_name, r.failures, r.passed, staged) for r in report]
+    audit = spark.createDataFrame(tests, "check_name string, subject string, failures bigint, passed boolean, row_count bigint")
+    for name, version in before.items():
+        compared = changed_rows(version, spark.table(name))
+        audit = audit.unionByName(
+            compared.select(
+                F.lit("unchanged").alias("check_name"),
+                F.lit(name).alias("subject"),
+                "failures",
+                (F.col("failures") == 0).alias("passed"),
+                "row_count",
+            )
+        )
+    return audit
