@@ -132,8 +132,9 @@ def test_json_census_and_drift_by_brute_force(spark, root):
     }
 
 
-def test_json_staging_matches_brute_force(spark, root):
-    _, drops = duckdb_rows(root, "SELECT body FROM json_drops")
+def json_rows(root: str) -> list[tuple]:
+    """Every record of the JSON lake as a raw row, followed by its file's write date and key."""
+    _, drops = duckdb_rows(root, "SELECT strftime(timezone('UTC', written_at::TIMESTAMPTZ), '%Y-%m-%d'), object_key, body FROM json_drops")
 
     def text(v):
         if v is None:
@@ -141,25 +142,46 @@ def test_json_staging_matches_brute_force(spark, root):
         return v if isinstance(v, str) else json.dumps(v)
 
     rows = []
-    for (body,) in drops:
+    for written_on, key, body in drops:
         for rec in _records(body):
             d = rec.get("duration_seconds")
             rows.append(
                 (
                     *(text(rec.get(c)) for c in ("event_id", "user_id", "timestamp", "event_type", "page_path", "device")),
                     None if d is None else float(d),
+                    written_on,
+                    key,
                 )
             )
+    return rows
+
+
+def staged(root: str, with_parquet_lake: bool) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.execute(
         "CREATE TABLE raw_events (event_id VARCHAR, user_id VARCHAR, \"timestamp\" VARCHAR, event_type VARCHAR, "
         "page_path VARCHAR, device VARCHAR, duration_seconds DOUBLE)"
     )
-    con.executemany("INSERT INTO raw_events VALUES (?, ?, ?, ?, ?, ?, ?)", rows)
-    want = con.sql(sql_text("stage_events")).fetchall()
+    con.executemany("INSERT INTO raw_events VALUES (?, ?, ?, ?, ?, ?, ?)", [row[:7] for row in json_rows(root)])
+    if with_parquet_lake:
+        con.execute(f"INSERT INTO raw_events SELECT {RAW_SELECT} FROM read_parquet('{os.path.join(root, 'raw_events.parquet')}')")
+    return con.sql(sql_text("stage_events")).fetchall()
+
+
+def test_json_staging_matches_brute_force(spark, root):
     got = [tuple(r) for r in models.stage_events_from_json(spark, root).collect()]
-    assert normalize(got) == normalize(want)
+    assert normalize(got) == normalize(staged(root, with_parquet_lake=False))
+
+
+def test_staging_of_both_lakes_matches_brute_force(spark, root):
+    got = [tuple(r) for r in models.stage_events_both_lakes(spark, root).collect()]
+    assert normalize(got) == normalize(staged(root, with_parquet_lake=True))
+
+
+def test_migrated_json_lake_holds_every_record(spark, root):
+    got = [tuple(r) for r in lakes.migrate_json_lake(spark, root).collect()]
+    assert normalize(got) == normalize(json_rows(root))
 
 
 def test_gate_raises_with_the_report(spark, root):
