@@ -146,6 +146,15 @@ def test_repeated_passages(docs, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_one_of_repeated_rows_keeps_its_text(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 3 + [(None, texts[2]), (2, texts[2])]
+    for parts in (1, 4):
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        kept = [(r.doc_id, r.text) for r in substring_dedup.remove_repeats(table).collect()]
+        assert Counter(kept) == Counter([(1, texts[0]), (None, texts[1]), (2, texts[2]), (1, ""), (1, ""), *[(None, "")] * 3])
+
+
 def test_personal_data(spark, docs):
     texts = ["mail a.b@c.org and +1 (555) 010-9999", "é 10.0.0.255 or 10.0.0.256", "card 4111 1111 1111 1111, not 4111 1111 1111 1112", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

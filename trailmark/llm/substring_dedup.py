@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmark.llm.tables import save_and_reread
 from trailmark.llm.text_hashing import Words, hash_runs, hash_words, mix, slices, starts_of_runs
 
 SLICE_BYTES = 2 << 20
@@ -140,9 +141,12 @@ def build_sketch(docs: DataFrame, window: int, bits: int) -> Sketch:
 
 
 def repeated_windows(docs: DataFrame, sketch: Sketch, window: int, groups: int) -> DataFrame:
-    """(doc_id, text_key, starts): the windows of each row that also start earlier, by their first word."""
+    """(row, starts): the windows of each row that also start earlier, by their first word.
+
+    `docs` has doc_id, text_key, row and text. Rows are ordered by the first three, of which `row` tells all rows apart.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(sketch)  # 2 * 2^bits bits
-    names = ["part", "hashes", "rows", "starts", "doc_ids", "text_keys"]
+    names = ["part", "hashes", "rows", "starts", "doc_ids", "text_keys", "row_ids"]
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +154,7 @@ def repeated_windows(docs: DataFrame, sketch: Sketch, window: int, groups: int)
                 yield from first_of_equals(part)
 
     def first_of_equals(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        part = part.take(pc.sort_indices(part, sort_keys=[("doc_id", "ascending"), ("text_key", "ascending")]))
+        part = part.take(pc.sort_indices(part, sort_keys=[(name, "ascending") for name in ("doc_id", "text_key", "row")]))
         words = hash_words(text_column(part))
         windows = starts_of_runs(words.first, window)
         marks = representatives(words.hashes, window)[0][windows]
@@ -162,7 +166,7 @@ def repeated_windows(docs: DataFrame, sketch: Sketch, window: int, groups: int)
         _, first = np.unique(hashes, return_index=True)
         seen = np.ones(len(hashes), bool)
         seen[first] = False
-        doc_ids, text_keys = part.column("doc_id").to_numpy(), part.column("text_key").to_numpy()
+        doc_ids, text_keys, row_ids = (part.column(name).to_numpy() for name in ("doc_id", "text_key", "row"))
 
         def packed(group: int, chosen: np.ndarray, known: bool) -> list:
             own, local = np.unique(rows[chosen], return_inverse=True)
@@ -173,6 +177,7 @@ def repeated_windows(docs: DataFrame, sketch: Sketch, window: int, groups: int)
                 starts[chosen].astype("<i4").tobytes(),
                 doc_ids[own].tobytes(),
                 text_keys[own].tobytes(),
+                row_ids[own].tobytes(),
             ]
 
         # Equal windows share a representative, and so do most neighbours, which then meet in one group.
@@ -184,41 +189,37 @@ def repeated_windows(docs: DataFrame, sketch: Sketch, window: int, groups: int)
         if seen.any():
             out.append(packed(int(text_keys[0]) % groups, np.flatnonzero(seen), True))
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array([row[0] for row in out], pa.int64()), *(pa.array([row[k] for row in out], pa.binary()) for k in range(1, 6))], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array([row[0] for row in out], pa.int64()), *(pa.array([row[k] for row in out], pa.binary()) for k in range(1, 7))], names=names)
 
     def all_but_first(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns: list[list[np.ndarray]] = [[], [], [], []]
+        columns: list[list[np.ndarray]] = [[], [], [], [], []]
         for batch in batches:
             for row in batch.to_pylist():
-                local = np.frombuffer(row["rows"], "<i4")
-                found = (
-                    np.frombuffer(row["doc_ids"], "<i8")[local],
-                    np.frombuffer(row["text_keys"], "<i8")[local],
-                    np.frombuffer(row["starts"], "<i4"),
-                )
+                local, starts = np.frombuffer(row["rows"], "<i4"), np.frombuffer(row["starts"], "<i4")
+                doc_ids, text_keys, row_ids = (np.frombuffer(row[name], "<i8")[local] for name in ("doc_ids", "text_keys", "row_ids"))
                 if row["hashes"]:
-                    for column, values in zip(columns, (np.frombuffer(row["hashes"], "<u8"), *found), strict=True):
+                    for column, values in zip(columns, (np.frombuffer(row["hashes"], "<u8"), doc_ids, text_keys, row_ids, starts), strict=True):
                         column.append(values)
                 else:
-                    yield by_row(*found)
+                    yield by_row(row_ids, starts)
         if columns[0]:
-            hashes, doc_ids, text_keys, starts = (np.concatenate(column) for column in columns)
-            order = np.lexsort((starts, text_keys, doc_ids, hashes))
+            hashes, doc_ids, text_keys, row_ids, starts = (np.concatenate(column) for column in columns)
+            order = np.lexsort((starts, row_ids, text_keys, doc_ids, hashes))
             later = order[1:][np.diff(hashes[order]) == 0]
             if len(later):
-                later = later[np.lexsort((starts[later], text_keys[later], doc_ids[later]))]
-                yield by_row(doc_ids[later], text_keys[later], starts[later])
+                later = later[np.lexsort((starts[later], row_ids[later]))]
+                yield by_row(row_ids[later], starts[later])
 
-    def by_row(doc_ids: np.ndarray, text_keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        """One entry for each document, whose windows stand next to each other."""
-        cuts = np.flatnonzero((np.diff(doc_ids, prepend=~doc_ids[0]) != 0) | (np.diff(text_keys, prepend=~text_keys[0]) != 0))
+    def by_row(row_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        """One entry for each row, whose windows stand next to each other."""
+        cuts = np.flatnonzero(np.diff(row_ids, prepend=~row_ids[0]))
         lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(starts)).astype(np.int32)), pa.array(starts.astype(np.int32)))
-        return pa.RecordBatch.from_arrays([pa.array(doc_ids[cuts]), pa.array(text_keys[cuts]), lists], names=["doc_id", "text_key", "starts"])
+        return pa.RecordBatch.from_arrays([pa.array(row_ids[cuts]), lists], names=["row", "starts"])
 
-    sent = docs.select("doc_id", "text_key", "text").mapInArrow(
-        candidates, "part long, hashes binary, rows binary, starts binary, doc_ids binary, text_keys binary"
+    sent = docs.select("doc_id", "text_key", "row", "text").mapInArrow(
+        candidates, "part long, hashes binary, rows binary, starts binary, doc_ids binary, text_keys binary, row_ids binary"
     )
-    return sent.groupBy("part").applyInArrow(all_but_first, "doc_id long, text_key long, starts array<int>")
+    return sent.groupBy("part").applyInArrow(all_but_first, "row long, starts array<int>")
 
 
 def without_words(words: Words, row: int, starts: np.ndarray, window: int) -> tuple[bytes, int]:
@@ -239,25 +240,28 @@ def remove_repeats(docs: DataFrame, window: int = 20, cell_bits: int | None = No
 
     Needs doc_id and text; all other columns are passed on, but for n_words and
     n_removed, which are replaced. Earlier means a smaller doc_id; rows without
-    one come last, and rows that share one are ordered by their text. Rows equal
-    in both keep the same words. White space between kept words stays. A null
+    one come last, and rows that share one are ordered by their text. Of rows
+    equal in both, one counts as the first and keeps its words. White space between kept words stays. A null
     text stays null and has no words. `cell_bits` sets the size of the sketch;
     by default it follows the size of the corpus up to 2^28 cells a row, beyond
     which more windows are grouped and the result is the same.
     """
     if window > 60:
         raise ValueError("window must be at most 60 words")
-    keyed = docs.withColumns(
-        {"__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "__key": F.xxhash64(F.coalesce("text", F.lit("")))}
+    keyed = docs.drop("n_words", "n_removed").withColumns(
+        {
+            "__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
+            "__key": F.xxhash64(F.coalesce("text", F.lit(""))),
+            "__row": F.monotonically_increasing_id(),
+        }
     )
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    keyed = save_and_reread(keyed, "numbered_documents")  # a row keeps its number in all passes
+    size = keyed.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = cell_bits or min(28, max(12, int(size // 8).bit_length()))
-    plain = keyed.select(F.col("__id").alias("doc_id"), F.col("__key").alias("text_key"), "text")
+    plain = keyed.select(F.col("__id").alias("doc_id"), F.col("__key").alias("text_key"), F.col("__row").alias("row"), "text")
     sketch = build_sketch(plain, window, bits)
     found = repeated_windows(plain, sketch, window, groups=max(64, int(size >> 21)))
-    starts = found.groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).agg(
-        F.flatten(F.collect_list("starts")).alias("__starts")
-    )
+    starts = found.groupBy(F.col("row").alias("__row")).agg(F.flatten(F.collect_list("starts")).alias("__starts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,6 +278,6 @@ def remove_repeats(docs: DataFrame, window: int = 20, cell_bits: int | None = No
         new = {"text": pa.array(texts, pa.string()), "n_words": pa.array(np.diff(words.first)), "n_removed": pa.array(counts)}
         return pa.RecordBatch.from_arrays([new[name] if name in new else part.column(name) for name in schema.names], names=schema.names)
 
-    others = keyed.drop("n_words", "n_removed")
-    schema = others.drop("__id", "__key").selectExpr("*", "0L AS n_words", "0L AS n_removed").schema
-    return others.join(starts, ["__id", "__key"], "left").mapInArrow(remove, schema)
+    others = keyed.drop("__id", "__key")
+    schema = others.drop("__row").selectExpr("*", "0L AS n_words", "0L AS n_removed").schema
+    return others.join(starts, "__row", "left").mapInArrow(remove, schema)
