@@ -192,6 +192,24 @@ def test_boilerplate_is_removed_and_copies_are_kept(spark):
     assert kept == {i: own[i] if i < 80 else own[0] for i in range(170)}
 
 
+def test_boilerplate_of_many_pages_is_told_from_a_text_with_many_copies(spark):
+    pick = random.Random(3)
+    words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(60)]
+    header, footer = (" ".join(f"{name}{i}" for i in range(15)) for name in ("aa", "zz"))
+    own = [" ".join(pick.choices(words, k=30)) for _ in range(3000)]
+    passage = [" ".join(pick.choices(words, k=30)) for _ in range(5)]
+    copies = []
+    for i in range(2000):  # each with another word changed
+        lines = [line.split(" ") for line in passage]
+        lines[i % 5][i % 30] = f"changed{i}"
+        copies.append("\n".join(map(" ".join, lines)))
+    texts = [f"{header}\n{text}\n{footer}" for text in own] + copies + [f"{header}\n{footer}\nlittle else"]
+    rows = spark.createDataFrame([(i, text, "host") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in quality_rules.apply_rules(rows).collect()}
+    failed = {r.doc_id for r in quality_rules.judge(rows).where("base_failed").collect()}
+    assert kept == {i: text for i, text in enumerate(own + copies) if i not in failed}
+
+
 def test_nearest_vectors(spark):
     vectors = np.random.default_rng(4).standard_normal((1500, 12)).astype(np.float32)
     vectors[1400:] = vectors[7]  # a hundred copies

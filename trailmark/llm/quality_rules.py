@@ -18,6 +18,8 @@ from trailmark.llm.tables import save_and_reread
 
 WHITE_SPACE = r"[ \t-\r]+"
 SYMBOLS = "[#*$%&|<>]"
+#: How many runs of words stand for a document when copies are looked for.
+RUNS = 32
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -73,42 +75,47 @@ def measured(docs: DataFrame) -> DataFrame:
             "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
             "n_repeat_words": repeated_words(F.col("__words"), 8).cast("long"),
             "__lines": F.transform(
-                "__lines", lambda x: F.struct(line_hash(x).alias("line"), F.char_length(x).alias("chars"), smallest_word(x).alias("word"))
+                "__lines", lambda x: F.struct(line_hash(x).alias("line"), F.char_length(x).alias("chars"))
             ),
             "__row": F.monotonically_increasing_id(),
         }
     ).drop("__words")
 
 
-def smallest_word(line: Column) -> Column:
-    return F.array_min(F.transform(words_of(line), lambda word: F.xxhash64(word)))
+def sampled_runs(text: Column) -> Column:
+    """The RUNS smallest hashes of three words in a row, without regard to case: copies have most of them in common."""
 
+    def hashes(words: Column) -> Column:
+        last = F.greatest(F.size(words) - 2, F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last), lambda at: F.xxhash64(F.slice(words, at, 3)))
 
-def placed_lines(rows: DataFrame) -> DataFrame:
-    """(__row, source, line, chars, document) for every line of measured documents.
-
-    `document` tells documents apart by the smallest word hash of their other
-    lines, which copies share even if they are slightly changed.
-    """
-    two = F.slice(F.sort_array(F.transform("__lines", lambda x: x["word"])), 1, 2)
-    lines = rows.select("__row", F.coalesce("source", F.lit("")).alias("source"), two.alias("two"), F.inline("__lines"))
-    document = F.when(F.col("word") == F.get("two", F.lit(0)), F.get("two", F.lit(1))).otherwise(F.get("two", F.lit(0)))
-    return lines.select("__row", "source", "line", "chars", document.alias("document"))
+    return F.slice(F.array_sort(F.array_distinct(let(words_of(F.lower(text)), hashes))), 1, RUNS)
 
 
-def boilerplate_lines(lines: DataFrame, max_documents: int, min_variety: float) -> DataFrame:
+def boilerplate_lines(rows: DataFrame, lines: DataFrame, max_documents: int, min_own: float) -> DataFrame:
     """(source, line) for lines in more than `max_documents` different documents of a source.
 
-    Copies count as one document. Where fewer than `min_variety` of the
-    documents with a line are different ones, the line belongs to a text that
-    was copied often, and stays.
+    `lines` has __row, source and line. Among the documents with a line, one is
+    different from the others as far as `min_own` of its runs of words are its
+    own. If n documents have even its rarest runs in common, up to that share,
+    they are copies, and each counts as one n-th of a document.
     """
-    by_document = lines.groupBy("source", "line", "document").agg(F.count_distinct("__row").alias("rows"))
-    counts = by_document.groupBy("source", "line").agg(F.count("*").alias("documents"), F.sum("rows").alias("rows"))
-    return counts.where((F.col("documents") > max_documents) & (F.col("documents") >= min_variety * F.col("rows")))
-
-
-def judge(docs: DataFrame, max_documents: int = 50, min_variety: float = 0.2, min_left: float = 0.2) -> DataFrame:
+    often = lines.groupBy("source", "line").agg(F.count("*").alias("times")).where(F.col("times") > max_documents)
+    carried = lines.join(often.drop("times"), ["source", "line"]).select("__row", F.xxhash64("source", "line").alias("place"), "source", "line").distinct()
+    carried = save_and_reread(carried, "frequent_lines")
+    texts = rows.join(carried.select("__row").distinct(), "__row", "left_semi").select("__row", sampled_runs(F.col("text")).alias("runs"))
+    runs = carried.join(texts, "__row").select("__row", "place", F.explode("runs").alias("run"))
+    runs = save_and_reread(runs.select("__row", "place", F.xxhash64("place", "run").alias("run")), "runs_of_words")
+    shared = runs.groupBy("run").agg(F.count("*").alias("documents")).where("documents > 1")
+    counted = runs.join(shared, "run", "left").select("__row", "place", F.coalesce("documents", F.lit(1)).alias("documents"))
+    copies = counted.groupBy("__row", "place").agg(F.sort_array(F.collect_list("documents")).alias("documents"))
+    rank = F.ceil(min_own * F.size("documents")).cast("int")
+    weights = copies.select("place", (1 / F.get("documents", F.greatest(rank, F.lit(1)) - 1)).alias("weight"))
+    counts = weights.groupBy("place").agg(F.round(F.sum("weight"), 6).alias("documents")).where(F.col("documents") > max_documents)
+    return often.withColumn("place", F.xxhash64("source", "line")).join(counts, "place").select("source", "line")
+
+
+def judge(docs: DataFrame, max_documents: int = 50, min_own: float = 0.2, min_left: float = 0.2) -> DataFrame:
     """`docs` with MEASURES, base_failed, kept and boilerplate (hashes of the lines to remove).
 
     Needs text and source; of the other columns, those named like new ones are
@@ -116,11 +123,12 @@ def judge(docs: DataFrame, max_documents: int = 50, min_variety: float = 0.2, mi
     more than 30 % of its words in repeated windows of eight. It is kept if it
     passes them and at least `min_left` of its text remains without boilerplate.
     A null text has no words and fails; rows without a source form one group;
-    repeated rows are judged alike. An empty table gives no rows.
+    repeated rows are judged alike. Copies of a text, also slightly changed
+    ones, count as one document where lines are counted. An empty table gives no rows.
     """
     rows = save_and_reread(measured(docs.drop("base_failed", "kept", "boilerplate")), "measured_documents")
-    lines = placed_lines(rows)
-    common = boilerplate_lines(lines, max_documents, min_variety).select("source", "line")
+    lines = rows.select("__row", F.coalesce("source", F.lit("")).alias("source"), F.inline("__lines"))
+    common = boilerplate_lines(rows, lines, max_documents, min_own)
     found = lines.join(common, ["source", "line"]).groupBy("__row").agg(
         F.sum("chars").alias("__removed"), F.collect_set("line").alias("boilerplate")
     )
