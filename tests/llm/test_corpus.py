@@ -171,6 +171,19 @@ def test_patterns_lead_to_unusual_forms(spark):
     assert added == [(20, "phone")]
 
 
+def test_patterns_lead_to_spaced_numbers_and_written_out_addresses(spark):
+    # Numbers and addresses are made up for the test.
+    usual = [f"please call me +1 555 010 {1000 + i}" for i in range(20)] + [f"or write to user{i}@host.org today" for i in range(20)]
+    phones = ["555 010 9999", "(555) 010-9999", "555 / 010 / 9998"]
+    emails = ["jane[at]host.org", "jane at host dot org", "joe (at) host (dot) org", "jim_at_host.org"]
+    unusual = [f"please call me {x} soon" for x in phones] + [f"or write to {x} today" for x in emails]
+    others = ["we sold about 555 010 7777 soon", "they looked hard at host.org today", "or write to them today", "please call me at 5 today"]
+    rows = spark.createDataFrame(list(enumerate([*usual, *unusual, *others])), "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).where("doc_id >= 40").collect()
+    added = {r.text[x.start : x.end]: x.kind for r in found for x in r.found if not x.base}
+    assert added == dict.fromkeys(phones, "phone") | dict.fromkeys(emails, "email")
+
+
 def test_quality_measures(docs, no_docs):
     rows = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
     for doc_id, text in enumerate(TEXTS):

@@ -2,8 +2,9 @@
 
 Four patterns with checks find addresses, cards and phone numbers in their
 usual forms. These finds seed a bootstrap that looks for unusual forms: the
-two words before a find are a lexical pattern, and other identifier-like
-tokens after the same words are candidates. Patterns are scored by the share of
+two words before a find are a lexical pattern, and what else could be an
+identifier after the same words, such as spaced groups of digits or an address
+with "at" spelled out, is a candidate. Patterns are scored by the share of
 trusted values among all they introduce, values by the patterns that introduce
 them, and both are updated in turn. Candidates that end up above a limit are
 finds too.
@@ -24,8 +25,15 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = tuple(PATTERNS)
-#: A token with five digits or more, in any form.
-CANDIDATE = r"(?<![^ \t-\r])(?:[^ \t-\r0-9]*+[0-9]){5}[^ \t-\r]*+"
+#: What can be an identifier in an unusual form: a token with five digits or more, groups of digits with
+#: anything but letters between them, a token with a mark inside, and an address with "at" or "dot" as words.
+CANDIDATES = {
+    "digits": r"(?<![^ \t-\r])(?:[^ \t-\r0-9]*+[0-9]){5}[^ \t-\r]*+",
+    "groups": r"(?<![^ \t-\r])[^\p{L}\p{N} \t-\r]{0,2}[0-9]++(?:[^\p{L}\p{N}\n\r]{1,3}[0-9]++)++",
+    "marked": r"(?<![^ \t-\r])[\p{L}\p{N}_%+-]++[^\p{L}\p{N} \t-\r'’,;:!?/][^ \t-\r]*[\p{L}\p{N}]",
+    "spelled": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++(?:[ \t]?[\[({<][ \t]?(?:at|@)[ \t]?[\])}>][ \t]?|[ \t](?:at|@)[ \t])[a-z0-9-]++"
+    r"(?:(?:\.|[ \t]?[\[({<][ \t]?(?:dot|\.)[ \t]?[\])}>][ \t]?|[ \t]dot[ \t])[a-z0-9-]++)++",
+}
 CONTEXT = r"\p{L}++[^\p{L}]+\p{L}++[^\p{L}]*$"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
@@ -52,13 +60,19 @@ def valid(kind: Column, value: Column) -> Column:
     )
 
 
+def shaped_like(kind: Column, value: Column) -> Column:
+    """Whether a candidate can be of a kind at all: an address has letters around a mark or a space, the others have digits."""
+    digits = F.char_length(F.regexp_replace(value, "[^0-9]", ""))
+    return F.when(kind == "email", F.regexp_like(value, F.lit(r"\p{L}.*[^\p{L}\p{N}].*\p{L}"))).otherwise(digits >= F.when(kind == "ip", 4).otherwise(5))
+
+
 def mentions(rows: DataFrame) -> DataFrame:
     """(row, kind, start, end, value, context) of all valid finds, and of candidates that touch none, whose kind is null.
 
-    `rows` has row and text. Positions count code points.
+    Of candidates within one another only the longest is returned. `rows` has row and text. Positions count code points.
     """
     text = F.coalesce("text", F.lit(""))
-    patterns = PATTERNS | {"candidate": CANDIDATE}
+    patterns = PATTERNS | CANDIDATES
     scanned = rows.select("row", *(matches(text, pattern).alias(kind) for kind, pattern in patterns.items()))
     scanned = save_and_reread(scanned.where(" OR ".join(f"{kind} IS NOT NULL" for kind in patterns)), "matches")
     by_kind = F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("found")) for kind in patterns))).alias("x")
@@ -68,14 +82,17 @@ def mentions(rows: DataFrame) -> DataFrame:
     placed = exploded.withColumn("end", end).select(
         "row", "kind", (F.col("end") - F.char_length("m.value")).alias("start"), "end", "m.value", "m.context"
     )
-    placed = placed.where(valid(F.col("kind"), F.col("value"))).withColumn("kind", F.when(F.col("kind") != "candidate", F.col("kind")))
+    placed = placed.where(valid(F.col("kind"), F.col("value"))).withColumn("kind", F.when(F.col("kind").isin(*KINDS), F.col("kind")))
     in_text = Window.partitionBy("row").orderBy("start", "end", F.col("kind").isNull())
     found_end, found_start = F.when(F.col("kind").isNotNull(), F.col("end")), F.when(F.col("kind").isNotNull(), F.col("start"))
     before = F.coalesce(F.max(found_end).over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     after = F.min(found_start).over(in_text.rowsBetween(1, Window.unboundedFollowing))
     free = (before <= F.col("start")) & F.coalesce(after >= F.col("end"), F.lit(True))
     context = F.trim(F.lower(F.regexp_replace("context", r"[^\p{L}]+", " ")))
-    return placed.withColumn("free", free).where("kind IS NOT NULL OR free").drop("free").withColumn("context", context)
+    placed = placed.withColumn("free", free).where("kind IS NOT NULL OR free").drop("free")
+    outer_first = Window.partitionBy("row", F.col("kind").isNull()).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.col("kind").isNull() & F.coalesce(F.max("end").over(outer_first) >= F.col("end"), F.lit(False))
+    return placed.withColumn("within", within).where("NOT within").drop("within").withColumn("context", context)
 
 
 def induced(found: DataFrame, rounds: int, least: float, support: int) -> DataFrame:
@@ -96,7 +113,7 @@ def induced(found: DataFrame, rounds: int, least: float, support: int) -> DataFr
         patterns = save_and_reread(patterns, "patterns")
         open_values = graph.where("kind IS NULL").select("context", "value").join(seeds.select("value").distinct(), "value", "left_anti")
         degree = open_values.groupBy("value").agg(F.count("*").alias("degree"))
-        scored = open_values.join(patterns, "context").groupBy("value", "kind").agg(F.sum("score").alias("score"))
+        scored = open_values.join(patterns, "context").where(shaped_like(F.col("kind"), F.col("value"))).groupBy("value", "kind").agg(F.sum("score").alias("score"))
         scored = scored.join(degree, "value").select("value", "kind", (F.col("score") / F.col("degree")).alias("trust"))
         trusted = save_and_reread(seeds.unionByName(scored.where(F.col("trust") >= least / 2)), "trusted")
     sure = trusted.where(F.col("trust") >= least).join(seeds.select("value").distinct(), "value", "left_anti")
