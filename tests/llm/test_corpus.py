@@ -238,6 +238,21 @@ def test_nearest_vectors(spark):
     assert len(found) == 150 and hits >= 0.9 * 150
 
 
+def test_nearest_among_slightly_different_copies(spark):
+    random_rows = np.random.default_rng(6)
+    vectors = random_rows.standard_normal((1500, 64))
+    vectors[500:] = vectors[0] * (1 + 0.005 * random_rows.standard_normal((1000, 64)))
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest(table, (F.col("vec_id") >= 500) & (F.col("vec_id") % 20 == 0)).collect()
+    hits = 0
+    for row in found:
+        scores = units @ units[row.query_id]
+        scores[row.query_id] = -2
+        hits += row.vec_id in np.argsort(-scores)[:5]
+    assert len(found) == 250 and hits >= 0.9 * 250
+
+
 def test_rollup_counts_each_batch_once(spark, docs):
     path = fresh_workspace(spark, "rollup")
     counts = token_rollup.count_tokens(docs, tokenizer_definition(BYTES), "v1")

@@ -23,6 +23,9 @@ from trailmark.llm.tables import save_and_reread
 CHUNK = 256
 #: Most neighbours, in either direction, that meet at one node in one comparison.
 MEETING = 64
+#: The graph is built in single precision. A walk scores in double precision, as its best are the answers:
+#: among slightly different copies, cosines differ by less than coarser numbers can tell.
+SINGLE, DOUBLE = "<f4", "<f8"
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
@@ -45,14 +48,13 @@ def unit_vectors(batch: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def packed(rows: np.ndarray) -> pa.Array:
-    """Vectors in half precision, which is enough to choose by; answers are scored on the originals."""
-    return pa.array([row.tobytes() for row in rows.astype("<f2")], pa.binary())
+def packed(rows: np.ndarray, kind: str) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows.astype(kind)], pa.binary())
 
 
-def unpacked(column: pa.Array) -> np.ndarray:
+def unpacked(column: pa.Array, kind: str = SINGLE) -> np.ndarray:
     data = b"".join(column.to_pylist())
-    return np.frombuffer(data, "<f2").reshape(len(column), -1).astype(np.float32) if len(column) else np.zeros((0, 1), np.float32)
+    return np.frombuffer(data, kind).reshape(len(column), -1) if len(column) else np.zeros((0, 1), kind)
 
 
 def best_pairs(nodes: np.ndarray, vectors: np.ndarray, floor: np.ndarray, keep: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -137,20 +139,23 @@ def build_graph(nodes: DataFrame, degree: int = 32, rounds: int = 6, settled: fl
 
 
 def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, pool: int, steps: int = 20) -> DataFrame:
-    """(query_id, node) for the `pool` best nodes that a greedy walk finds for each of `queries` (query_id, vector, start)."""
+    """(query_id, node) for the `pool` best nodes that a greedy walk finds for each of `queries` (query_id, vector, start).
+
+    Vectors are in packed form, in double precision.
+    """
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "node")
 
     def scored(pairs: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                scores = np.einsum("ij,ij->i", unpacked(batch.column("wanted")), unpacked(batch.column("vector")))
+                scores = np.einsum("ij,ij->i", unpacked(batch.column("wanted"), DOUBLE), unpacked(batch.column("vector"), DOUBLE))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("query_id"), batch.column("node"), pa.array(scores.astype(np.float32))], names=["query_id", "node", "score"]
+                    [batch.column("query_id"), batch.column("node"), pa.array(scores)], names=["query_id", "node", "score"]
                 )
 
         wanted = queries.select("query_id", F.col("vector").alias("wanted"))
         return pairs.join(nodes, "node").join(wanted, "query_id").select("query_id", "node", "wanted", "vector").mapInArrow(
-            run, "query_id long, node long, score float"
+            run, "query_id long, node long, score double"
         )
 
     start = scored(queries.select("query_id", F.col("start").alias("node")))
@@ -192,10 +197,14 @@ def nearest(table: DataFrame, is_query: Column, k: int = 5, degree: int = 32, po
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch.column("node"), packed(unit_vectors(batch.column("vector")))], names=["node", "vector"])
-
-    nodes = save_and_reread(rows.where("copy = 1").select("node", "vector").mapInArrow(pack, "node long, vector binary"), "nodes")
-    graph = build_graph(nodes, degree)
+                units = unit_vectors(batch.column("vector"))
+                columns = [batch.column("node"), packed(units, SINGLE), packed(units, DOUBLE)]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "single", "double"])
+
+    both = rows.where("copy = 1").select("node", "vector").mapInArrow(pack, "node long, single binary, double binary")
+    both = save_and_reread(both, "nodes")
+    nodes = both.select("node", F.col("double").alias("vector"))
+    graph = build_graph(both.select("node", F.col("single").alias("vector")), degree)
     asked = rows.where("asked").select(F.col("vec_id").alias("query_id"), "node", F.col("vector").alias("wanted"))
     starts = asked.select("node").distinct()
     walked = walk(graph, nodes, starts.join(nodes, "node").select(F.col("node").alias("query_id"), "vector", F.col("node").alias("start")), pool)
