@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import bpe_automaton, jaccard_join, neighbour_graph, packing, personal_data, quality_rules, substring_dedup, token_files
+from trailmark.llm import (
+    bpe_automaton,
+    filter_audit,
+    jaccard_join,
+    neighbour_graph,
+    packing,
+    personal_data,
+    quality_rules,
+    substring_dedup,
+    token_files,
+)
 from trailmark.llm.tables import read_documents, tokenizer_definition
 from trailmark.session import fresh_workspace
 from trailmark.sources.tables import read_table
@@ -69,3 +79,8 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     counts = [count(kind) for kind in personal_data.KINDS]
     hashed = F.sha2(personal_data.written(base), 256).alias("base_sha256")
     return found.select("doc_id", *counts, hashed, personal_data.written(F.col("found")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from the documents of each language at every step of all their 120 orders."""
+    return filter_audit.audit_filters(read_documents(spark, root), read_table(spark, root, "labels"))
