@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trailmark.llm import (
     bpe_automaton,
     filter_audit,
+    importance_resampling,
     jaccard_join,
     neighbour_graph,
     packing,
@@ -84,3 +85,8 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What five filters remove from the documents of each language at every step of all their 120 orders."""
     return filter_audit.audit_filters(read_documents(spark, root), read_table(spark, root, "labels"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a quarter of all documents, preferring those whose words resemble the benchmark's texts."""
+    return importance_resampling.resample(read_documents(spark, root), read_table(spark, root, "benchmark"))
