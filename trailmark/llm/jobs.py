@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmark.llm import (
     bpe_automaton,
+    embedding_dedup,
     filter_audit,
     importance_resampling,
     jaccard_join,
@@ -90,3 +91,8 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """Draw a quarter of all documents, preferring those whose words resemble the benchmark's texts."""
     return importance_resampling.resample(read_documents(spark, root), read_table(spark, root, "benchmark"))
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.95 or more, and keep one of each group."""
+    return embedding_dedup.similar_vectors(read_table(spark, root, "embeddings"))
