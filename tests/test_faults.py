@@ -32,7 +32,15 @@ def event(event_id="1", user="u", path="/a", time="2026-06-01T10:00:00Z", key="k
 
 @pytest.mark.parametrize(
     "body",
-    ['{"event_id":"1"}{"event_id":"2"}', '{"event_id":"1"} x', '{"event_id":"1"},{"event_id":"2"}', '[{"event_id":"1"}][{"event_id":"2"}]'],
+    [
+        '{"event_id":"1"}{"event_id":"2"}',
+        '{"event_id":"1"} x',
+        '{"event_id":"1"},{"event_id":"2"}',
+        '[{"event_id":"1"}][{"event_id":"2"}]',
+        '{"event_id":"1"}] {"event_id":"2"}',
+        '[{"event_id":"1"}]] [[{"event_id":"2"}]',
+        '[{"event_id":"1"}],[{"__end":"x"}]] [[{"event_id":"2"}]',
+    ],
 )
 def test_text_after_a_record_fails(spark, body):
     with pytest.raises(Exception, match="not a single JSON value|MALFORMED|malformed"):

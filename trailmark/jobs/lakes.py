@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.plans import audits, json_audits
+from trailmark.plans import audits, json_audits, json_ingest
 from trailmark.plans.catalog import point_table
 from trailmark.plans.refresh import refresh
 from trailmark.schemas import RAW_COLUMNS
@@ -43,6 +43,11 @@ def migrate_json_lake(spark: SparkSession, root: str) -> DataFrame:
     return lake.select(*RAW_COLUMNS, "dt", "object_key")
 
 
+def ingest_json_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every file of a JSON lake folder, set broken ones aside, and report what became of each."""
+    return json_ingest.ingest_folder(spark, folder, fresh_workspace(spark, "broken_json"), workspace(spark, "warehouse"))
+
+
 def compact_lake_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Land batches as small files, then rewrite each date into files of at least 64 MB."""
     lake_root = fresh_workspace(spark, "lake")

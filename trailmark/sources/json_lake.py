@@ -9,6 +9,10 @@ with built-in JSON functions and a declared schema.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +24,7 @@ LINES = "lines"
 ARRAY_ONE_LINE = "array_one_line"
 ARRAY_MULTI_LINE = "array_multi_line"
 
-_FAILFAST = {"mode": "FAILFAST"}
+_END = "__end"
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
@@ -33,6 +37,58 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _file_system(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there, for use in tasks."""
+    if root.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), "/" + root.removeprefix("file:").strip("/")
+    system, path = fs.FileSystem.from_uri(root)
+    return system, path.rstrip("/")
+
+
+def read_lake_folder(spark: SparkSession, root: str) -> DataFrame:
+    """(object_key, content) of every file at year=*/*/*/*.json below `root`, as bytes; other files are left out."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    below = system.makeQualified(path).toString().rstrip("/") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(root)
+    key = F.when(F.startswith("path", F.lit(below)), F.substring("path", len(below) + 1, 1 << 20))
+    filled = files.select(key.alias("object_key"), "content").where(F.col("object_key").rlike(r"^year=[^/]*/[^/]+/[^/]+/[^/]+\.json$"))
+
+    # Spark's readers pass over files without a byte, so the folders, one for each day, are searched for those.
+    def empty_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = _file_system(root)
+        for batch in batches:
+            for folder in batch.column("folder").to_pylist():
+                found = storage.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+                keys = [f"{folder}/{x.base_name}" for x in found if x.type == fs.FileType.File and x.size == 0 and x.extension == "json"]
+                yield pa.RecordBatch.from_pydict({"object_key": pa.array(keys, pa.string()), "content": pa.array([b""] * len(keys), pa.binary())})
+
+    days = system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "year=*/*/*"))
+    folders = [(day.getPath().toString().removeprefix(below),) for day in days if day.isDirectory()]
+    listed = spark.createDataFrame(folders, "folder string").mapInArrow(empty_files, "object_key string, content binary")
+    return filled.unionByName(listed)
+
+
+def store_files(files: DataFrame, root: str) -> int:
+    """Write each row of `files` (object_key, content) to the file object_key below `root`; returns how many.
+
+    The tasks write the files themselves, so `root` has to be a folder that all
+    executors reach. A task that runs again writes the same files again.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = _file_system(root)
+        for batch in batches:
+            for key, content in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                storage.create_dir(f"{base}/{key}".rsplit("/", 1)[0], recursive=True)
+                with storage.open_output_stream(f"{base}/{key}") as out:
+                    out.write(content)
+            yield pa.RecordBatch.from_pydict({"files": pa.array([batch.num_rows], pa.int64())})
+
+    written = files.select("object_key", "content").mapInArrow(run, "files long")
+    return written.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
+
+
 def is_array_body(body: Column) -> Column:
     """True when the first non-blank character of the text is '['."""
     return F.regexp_extract(body, r"^\s*(\S)", 1) == F.lit("[")
@@ -49,39 +105,66 @@ def body_layout(body: Column | str = "body") -> Column:
     )
 
 
-def _one_value(text: Column, value_type: T.DataType) -> Column:
-    """The single JSON value in a text; anything before, after or beside it fails the job.
+def _only_value(text: Column, value_type: T.DataType) -> Column:
+    """The JSON value that makes up a whole text; NULL if the text is anything else.
 
-    A parser stops after the first value it finds. Read as the only element of
-    an array, the text has to be that value and nothing else.
+    A parser stops after the first value it finds. So the text is read as an
+    element of an array, followed by a mark that holds the text's own hash: only
+    if the array has these two elements, nothing stands beside the value. Records
+    are structs or maps of strings, and the value is one or an array of them.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(value_type), _FAILFAST)
+    of_records = isinstance(value_type, T.ArrayType)
+    record = value_type.elementType if of_records else value_type
+    if isinstance(record, T.StructType):
+        record = T.StructType([*record.fields, T.StructField(_END, T.StringType())])
+    digest = F.hex(F.xxhash64(text))
+    mark = F.concat(F.lit(f'{{"{_END}":"'), digest, F.lit('"}'))
+    closing = F.concat(F.lit(",["), mark, F.lit("]]")) if of_records else F.concat(F.lit(","), mark, F.lit("]"))
+    values = F.from_json(
+        F.concat(F.lit("["), text, closing), T.ArrayType(T.ArrayType(record) if of_records else record), {"allowSingleQuotes": "false"}
+    )
+
+    def checked(found: Column) -> Column:
+        last = F.get(F.get(found, F.lit(1)), F.lit(0)) if of_records else F.get(found, F.lit(1))
+        return F.when((F.size(found) == 2) & (last[_END] == digest), found[0])
+
+    return F.transform(F.array(values), checked)[0]
+
+
+def _lines(body: Column) -> Column:
+    return F.filter(F.split(body, r"\r?\n"), lambda line: line.rlike(r"\S"))
+
+
+def file_records(body: Column, record_type: T.DataType) -> Column:
+    """All records of a file's text as one array; NULL if any part of it is not a JSON record."""
+    array = _only_value(body, T.ArrayType(record_type))
+    lines = F.transform(_lines(body), lambda line: _only_value(line, record_type))
     return F.transform(
-        F.array(values),
-        lambda found: F.when(F.size(found) == 1, found[0]).otherwise(
-            F.raise_error(F.concat(F.lit("not a single JSON value: "), F.substring(text, 1, 200)))
-        ),
+        F.array(F.when(is_array_body(body), array).otherwise(lines)),
+        lambda records: F.when(~F.exists(records, lambda record: record.isNull()), records),
     )[0]
 
 
 def drop_records(drops: DataFrame, record_type: T.DataType, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per JSON record of every file, parsed as `record_type` into column `record`.
 
-    Arrays are parsed whole; line files are split into non-blank lines. A
-    record that is not valid JSON, or has text after it, fails the job. Copies
-    stay separate rows.
+    Arrays are parsed whole; line files are split into non-blank lines. A file
+    that holds anything but JSON records fails the job. Copies stay separate rows.
     """
-    array_type = T.ArrayType(record_type)
-    lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda line: line.rlike(r"\S"))
-    parsed = F.when(
-        is_array_body(F.col("body")), _one_value(F.col("body"), array_type)
-    ).otherwise(F.transform(lines, lambda line: _one_value(line, record_type)))
+    parsed = F.transform(
+        F.array(file_records(F.col("body"), record_type)),
+        lambda records: F.when(records.isNotNull() | F.col("body").isNull(), records).otherwise(
+            F.raise_error(F.concat(F.lit("not a single JSON value for each record: "), F.substring("body", 1, 200)))
+        ),
+    )[0]
     return drops.select(*carry, F.explode(parsed).alias("record"))
 
 
-def _text_to_double(c: Column) -> Column:
+def text_to_double(c: Column, strict: bool = True) -> Column:
+    """The number in a text; other text fails the job, or gives NULL if not strict."""
     # A quoted number arrives as its text; a bare NaN token arrives quoted.
-    return F.regexp_replace(c, r'^"|"$', "").cast("double")
+    number = F.regexp_replace(c, r'^"|"$', "")
+    return number.cast("double") if strict else number.try_cast("double")
 
 
 def raw_rows_from_drops(drops: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -91,7 +174,7 @@ def raw_rows_from_drops(drops: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
     records = drop_records(drops, RAW_AS_TEXT, carry)
     return records.select(
         *[F.col(f"record.{name}").alias(name) for name in RAW_COLUMNS[:-1]],
-        _text_to_double(F.col("record.duration_seconds")).alias("duration_seconds"),
+        text_to_double(F.col("record.duration_seconds")).alias("duration_seconds"),
         *carry,
     )
 
@@ -111,5 +194,4 @@ def record_key_names(drops: DataFrame) -> DataFrame:
 def record_count(body: Column | str = "body") -> Column:
     """Records in a file: array elements, or non-blank lines."""
     body = F.col(body) if isinstance(body, str) else body
-    lines = F.filter(F.split(body, r"\r?\n"), lambda line: line.rlike(r"\S"))
-    return F.when(is_array_body(body), F.json_array_length(body)).otherwise(F.size(lines)).cast("bigint")
+    return F.when(is_array_body(body), F.json_array_length(body)).otherwise(F.size(_lines(body))).cast("bigint")
