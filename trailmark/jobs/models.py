@@ -14,7 +14,8 @@ from trailmark.operators.dedup import keep_earliest_delivery, keep_latest_instan
 from trailmark.operators.quality import REPORT_SCHEMA, enforce, quality_report
 from trailmark.plans import models
 from trailmark.plans.catalog import publish_table
-from trailmark.plans.refresh import audit_gated_refresh, rebuild_mart, refresh, save_staging
+from trailmark.plans.model_store import ModelStore
+from trailmark.plans.refresh import audit_gated_refresh, audit_stopped_refresh, rebuild_mart, refresh, save_staging
 from trailmark.schemas import (
     DIM_PAGES_TABLE,
     DIM_USERS_TABLE,
@@ -22,7 +23,7 @@ from trailmark.schemas import (
     PAGEVIEWS_TABLE,
     RAW_COLUMNS,
 )
-from trailmark.session import workspace
+from trailmark.session import fresh_workspace, workspace
 from trailmark.sources.json_lake import raw_rows_from_drops, read_json_files
 from trailmark.sources.tables import read_json_drops, read_raw_events, read_raw_rows
 
@@ -110,6 +111,15 @@ def gated_refresh_on_failure(spark: SparkSession, root: str) -> DataFrame:
     return audit_gated_refresh(raw, warehouse(spark))
 
 
+def crash_safe_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh without the latest arrival date, then with it, stopping once half-way; report what readers see."""
+    raw = read_raw_events(spark, root)
+    latest = raw.agg(F.max("dt")).first()[0]
+    store = ModelStore(spark, fresh_workspace(spark, "models"))
+    report = audit_stopped_refresh(raw.where(F.col("dt") < F.lit(latest)), raw, store)
+    return spark.createDataFrame(report, "moment string, model string, row_count bigint, changed_rows bigint")
+
+
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The five data tests on staging; raises QualityGateFailed when any test fails."""
     report = quality_report(stage_events(spark, root))
