@@ -1,8 +1,8 @@
 """Token totals by source, language and tokenizer version, kept up to date by signed changes.
 
 Each batch of changes becomes one small folder of sums under the rollup's
-path. A batch counts from the moment its commit file exists, and that file can
-be created once only, so a batch that is sent again, or retried after a crash,
+path. A batch counts from the moment its commit file exists, and that file is
+created once only and whole, so a batch that is sent again, or retried after a crash,
 changes nothing. Totals are the sums of all committed batches.
 """
 
@@ -13,11 +13,11 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.llm.piece_encoding import encoder
+from trailmark.sources.files import create_once, names_in, read_text
 
 KEYS = ("source", "lang", "tokenizer_version")
 SUMS = "source string, lang string, tokenizer_version string, documents long, tokens long"
@@ -55,25 +55,9 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
     return deletes(before).unionByName(inserts(after))
 
 
-def _files(spark: SparkSession, path: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def _commits(spark: SparkSession, rollup: str) -> dict[str, str]:
     """Folder of sums by committed batch."""
-    files, path = _files(spark, f"{rollup}/commits")
-    if not files.exists(path):
-        return {}
-    names = [entry.getPath().getName() for entry in files.listStatus(path)]
-    folders = {}
-    for name in names:
-        stream = files.open(spark._jvm.org.apache.hadoop.fs.Path(path, name))
-        try:
-            folders[name] = stream.readUTF()
-        finally:
-            stream.close()
-    return folders
+    return {name: read_text(spark, f"{rollup}/commits/{name}") for name in names_in(spark, f"{rollup}/commits")}
 
 
 def commit_batch(spark: SparkSession, rollup: str, batch_id: str, changes: DataFrame) -> bool:
@@ -83,22 +67,13 @@ def commit_batch(spark: SparkSession, rollup: str, batch_id: str, changes: DataF
     rows costs no more than another. Null keys form groups of their own, null
     counts add nothing and an empty batch is committed without effect.
     """
-    name = quote(batch_id, safe="")
+    name = "batch-" + quote(batch_id, safe="")
     if name in _commits(spark, rollup):
         return False
     folder = f"sums/{name}-{uuid.uuid4().hex}"
     sums = changes.groupBy(*KEYS).agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("documents", "tokens")))
     sums.where("documents != 0 OR tokens != 0").coalesce(1).write.parquet(f"{rollup}/{folder}")
-    files, path = _files(spark, f"{rollup}/commits/{name}")
-    try:
-        stream = files.create(path, False)
-    except Py4JJavaError as error:
-        if files.exists(path):  # another writer committed this batch in the meantime
-            return False
-        raise error
-    stream.writeUTF(folder)
-    stream.close()
-    return True
+    return create_once(spark, f"{rollup}/commits/{name}", folder)  # False if another writer was faster
 
 
 def totals(spark: SparkSession, rollup: str) -> DataFrame:
