@@ -110,7 +110,7 @@ def test_packing_balances_cost():
     assert rows[:, 2].sum() == 2048 and set(Counter(rows[:, 3].tolist())) == {0, 1}
 
 
-@pytest.mark.parametrize("length, percent", [(3, 90), (5, 80)])
+@pytest.mark.parametrize("length, percent", [(3, 90), (5, 80), (3, 50)])
 def test_similar_documents(docs, no_docs, length, percent):
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets, group = [], list(range(len(TEXTS)))
@@ -128,6 +128,16 @@ def test_similar_documents(docs, no_docs, length, percent):
     assert jaccard_join.similar_documents(no_docs, length, percent).count() == 0
 
 
+def test_repeated_rows_are_compared_once(spark):
+    """Two similar texts, each on many rows that share a doc_id, beside a group of near copies that is not linked to either."""
+    words = [f"w{i}" for i in range(100)]
+    near = [" ".join([*words[:99], f"end{i}"]) for i in range(2)]
+    rows = [(k, near[k]) for k in range(2)] * 800 + [(10 + i, " ".join([*words[:50], *(f"x{i}" for i in range(30)), f"y{i}"])) for i in range(300)]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert len(found) == len(rows)
+    assert {(r.doc_id, r.component_id) for r in found} == {(0, 0), (1, 0), *((10 + i, 10) for i in range(300))}
+
+
 def test_repeated_passages(docs, no_docs):
     seen, expected = set(), {}
     for doc_id, text in enumerate(TEXTS):
@@ -205,22 +215,25 @@ def test_boilerplate_is_removed_and_copies_are_kept(spark):
     assert kept == {i: own[i] if i < 80 else own[0] for i in range(170)}
 
 
-def test_boilerplate_of_many_pages_is_told_from_a_text_with_many_copies(spark):
+def test_boilerplate_of_many_pages(spark):
     pick = random.Random(3)
     words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(60)]
     header, footer = (" ".join(f"{name}{i}" for i in range(15)) for name in ("aa", "zz"))
     own = [" ".join(pick.choices(words, k=30)) for _ in range(3000)]
-    passage = [" ".join(pick.choices(words, k=30)) for _ in range(5)]
-    copies = []
-    for i in range(2000):  # each with another word changed
-        lines = [line.split(" ") for line in passage]
-        lines[i % 5][i % 30] = f"changed{i}"
-        copies.append("\n".join(map(" ".join, lines)))
-    texts = [f"{header}\n{text}\n{footer}" for text in own] + copies + [f"{header}\n{footer}\nlittle else"]
-    rows = spark.createDataFrame([(i, text, "host") for i, text in enumerate(texts)], "doc_id long, text string, source string")
-    kept = {r.doc_id: r.text for r in quality_rules.apply_rules(rows).collect()}
+    texts = [f"{header}\n{text}\n{footer}" for text in own] + [f"{header}\n{footer}\nlittle else"]
+    rows = spark.createDataFrame([(i, text, "host", "mine") for i, text in enumerate(texts)], "doc_id long, text string, source string, n_words string")
+    found = quality_rules.apply_rules(rows)
+    assert found.columns == rows.columns
     failed = {r.doc_id for r in quality_rules.judge(rows).where("base_failed").collect()}
-    assert kept == {i: text for i, text in enumerate(own + copies) if i not in failed}
+    assert {r.doc_id: (r.text, r.n_words) for r in found.collect()} == {i: (text, "mine") for i, text in enumerate(own) if i not in failed}
+
+
+@pytest.mark.parametrize(("own_words", "kept"), [(10, 0), (25, 0), (45, 0), (80, 400)])
+def test_pages_with_little_beside_the_menu_are_rejected(spark, own_words, kept):
+    menu = " ".join(f"menu{i}" for i in range(200))
+    pages = [f"{menu}\n" + " ".join(f"own{i}x{k}" if k % 9 == 0 else f"word{k}" for k in range(own_words)) for i in range(400)]
+    rows = spark.createDataFrame([(i, text, "host") for i, text in enumerate(pages)], "doc_id long, text string, source string")
+    assert quality_rules.judge(rows).where("kept").count() == kept
 
 
 def test_nearest_vectors(spark):
@@ -266,6 +279,19 @@ def test_rollup_counts_each_batch_once(spark, docs):
     assert [tuple(r) for r in token_rollup.totals(spark, path).collect()] == [("host", "en", "v2", len(expected), sum(expected))]
 
 
+def test_rollup_survives_a_writer_that_died_while_committing(spark, docs):
+    path = fresh_workspace(spark, "rollup")
+    changes = token_rollup.inserts(token_rollup.count_tokens(docs, tokenizer_definition(BYTES), "v1"))
+    token_rollup.commit_batch(spark, path, "first", changes)
+    before = sorted(map(str, token_rollup.totals(spark, path).collect()))
+    commits = f"{path}/commits".removeprefix("file:")
+    with open(f"{commits}/.batch-second-1234", "w") as half:  # what such a writer leaves
+        half.write("su")
+    assert sorted(map(str, token_rollup.totals(spark, path).collect())) == before
+    assert token_rollup.commit_batch(spark, path, "second", changes)
+    assert token_rollup.totals(spark, path).agg(F.sum("documents")).first()[0] == 2 * len(TEXTS)
+
+
 def test_warc_derivatives(spark):
     page = "<html><head><title>A &amp; B</title></head><body><!-- no --><p>One <b>two</b></p><script>x()</script><p>3 &lt; 4</body>"
     response = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Own: 1\r\n\r\n" + page.encode("latin-1")

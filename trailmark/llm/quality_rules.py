@@ -2,7 +2,7 @@
 
 Each document is measured once. Documents with too few words or too much
 repetition fail at once. Lines are then counted across documents: a normalised
-line that many different documents of one host carry is boilerplate, such as a
+line that many different texts of one host hold is boilerplate, such as a
 menu or a licence note. Boilerplate is removed, and a document that consists
 of little else is rejected.
 """
@@ -18,8 +18,6 @@ from trailmark.llm.tables import save_and_reread
 
 WHITE_SPACE = r"[ \t-\r]+"
 SYMBOLS = "[#*$%&|<>]"
-#: How many runs of words stand for a document when copies are looked for.
-RUNS = 32
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -82,40 +80,18 @@ def measured(docs: DataFrame) -> DataFrame:
     ).drop("__words")
 
 
-def sampled_runs(text: Column) -> Column:
-    """The RUNS smallest hashes of three words in a row, without regard to case: copies have most of them in common."""
+def boilerplate_lines(lines: DataFrame, max_documents: int) -> DataFrame:
+    """(source, line) for lines that more than `max_documents` different texts of a source hold.
 
-    def hashes(words: Column) -> Column:
-        last = F.greatest(F.size(words) - 2, F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last), lambda at: F.xxhash64(F.slice(words, at, 3)))
-
-    return F.slice(F.array_sort(F.array_distinct(let(words_of(F.lower(text)), hashes))), 1, RUNS)
-
-
-def boilerplate_lines(rows: DataFrame, lines: DataFrame, max_documents: int, min_own: float) -> DataFrame:
-    """(source, line) for lines in more than `max_documents` different documents of a source.
-
-    `lines` has __row, source and line. Among the documents with a line, one is
-    different from the others as far as `min_own` of its runs of words are its
-    own. If n documents have even its rarest runs in common, up to that share,
-    they are copies, and each counts as one n-th of a document.
+    `lines` has source, line and text_key. Lines are counted with all copies
+    first, so that only frequent ones are shuffled with the texts they are in.
     """
     often = lines.groupBy("source", "line").agg(F.count("*").alias("times")).where(F.col("times") > max_documents)
-    carried = lines.join(often.drop("times"), ["source", "line"]).select("__row", F.xxhash64("source", "line").alias("place"), "source", "line").distinct()
-    carried = save_and_reread(carried, "frequent_lines")
-    texts = rows.join(carried.select("__row").distinct(), "__row", "left_semi").select("__row", sampled_runs(F.col("text")).alias("runs"))
-    runs = carried.join(texts, "__row").select("__row", "place", F.explode("runs").alias("run"))
-    runs = save_and_reread(runs.select("__row", "place", F.xxhash64("place", "run").alias("run")), "runs_of_words")
-    shared = runs.groupBy("run").agg(F.count("*").alias("documents")).where("documents > 1")
-    counted = runs.join(shared, "run", "left").select("__row", "place", F.coalesce("documents", F.lit(1)).alias("documents"))
-    copies = counted.groupBy("__row", "place").agg(F.sort_array(F.collect_list("documents")).alias("documents"))
-    rank = F.ceil(min_own * F.size("documents")).cast("int")
-    weights = copies.select("place", (1 / F.get("documents", F.greatest(rank, F.lit(1)) - 1)).alias("weight"))
-    counts = weights.groupBy("place").agg(F.round(F.sum("weight"), 6).alias("documents")).where(F.col("documents") > max_documents)
-    return often.withColumn("place", F.xxhash64("source", "line")).join(counts, "place").select("source", "line")
-
-
-def judge(docs: DataFrame, max_documents: int = 50, min_own: float = 0.2, min_left: float = 0.2) -> DataFrame:
+    held = lines.join(often.drop("times"), ["source", "line"]).select("source", "line", "text_key").distinct()
+    return held.groupBy("source", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents).drop("texts")
+
+
+def judge(docs: DataFrame, max_documents: int = 50, min_left: float = 0.2) -> DataFrame:
     """`docs` with MEASURES, base_failed, kept and boilerplate (hashes of the lines to remove).
 
     Needs text and source; of the other columns, those named like new ones are
@@ -123,12 +99,14 @@ def judge(docs: DataFrame, max_documents: int = 50, min_own: float = 0.2, min_le
     more than 30 % of its words in repeated windows of eight. It is kept if it
     passes them and at least `min_left` of its text remains without boilerplate.
     A null text has no words and fails; rows without a source form one group;
-    repeated rows are judged alike. Copies of a text, also slightly changed
-    ones, count as one document where lines are counted. An empty table gives no rows.
+    repeated rows are judged alike. Texts with the same lines, but for case and
+    white space, count as one document where lines are counted; slightly changed
+    copies count as several. An empty table gives no rows.
     """
     rows = save_and_reread(measured(docs.drop("base_failed", "kept", "boilerplate")), "measured_documents")
-    lines = rows.select("__row", F.coalesce("source", F.lit("")).alias("source"), F.inline("__lines"))
-    common = boilerplate_lines(rows, lines, max_documents, min_own)
+    text_key = F.xxhash64(F.transform("__lines", lambda x: x["line"])).alias("text_key")
+    lines = rows.select("__row", F.coalesce("source", F.lit("")).alias("source"), text_key, F.inline("__lines"))
+    common = boilerplate_lines(lines, max_documents)
     found = lines.join(common, ["source", "line"]).groupBy("__row").agg(
         F.sum("chars").alias("__removed"), F.collect_set("line").alias("boilerplate")
     )
@@ -140,8 +118,9 @@ def judge(docs: DataFrame, max_documents: int = 50, min_own: float = 0.2, min_le
 
 
 def apply_rules(docs: DataFrame, **limits: float) -> DataFrame:
-    """The documents that `judge` keeps, with their columns as they were and boilerplate lines taken out of the text."""
-    kept = judge(docs, **limits).where("kept")
+    """The documents that `judge` keeps, with boilerplate lines taken out of the text and all other columns as they were."""
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("__others")
+    kept = judge(docs.select("text", "source", others), **limits).where("kept")
     lines = F.filter(lines_of(F.col("text")), lambda x: ~F.coalesce(F.array_contains("boilerplate", line_hash(x)), F.lit(False)))
     text = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return kept.withColumn("text", text).select(*docs.columns)
+    return kept.select(*(text.alias("text") if name == "text" else F.col("__others")[name].alias(name) for name in docs.columns))
