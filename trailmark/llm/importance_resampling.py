@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmark.llm.tables import save_and_reread
 from trailmark.llm.text_hashing import slices
 from trailmark.operators.numbering import number_rows
 
@@ -166,7 +167,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, min_words: i
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
     score = F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))
     eligible = (F.col("n_words") >= min_words) & F.col("doc_id").isNotNull()
-    scored = weighed.withColumns({"score": score, "eligible": eligible})
+    # Saved, since dealing rows to ranges reads them twice.
+    scored = save_and_reread(weighed.withColumns({"score": score, "eligible": eligible}), "scores")
     numbered = number_rows(scored, [F.desc("eligible"), F.desc("score"), F.asc("doc_id")], "place")
     drawn = numbered.agg(F.count_if("eligible")).first()[0] * percent // 100
     rank = F.when(F.col("place") < drawn, F.col("place") + 1).alias("rank")
