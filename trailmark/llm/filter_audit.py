@@ -14,7 +14,7 @@ from __future__ import annotations
 from itertools import permutations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MOST_FILTERS = 8
@@ -98,9 +98,10 @@ def count_failures(docs: DataFrame, labels: DataFrame, part: str, filters: dict[
         .groupBy("text_key", "part", "fails")
         .agg(*(F.sum(x).alias(x) for x in ("n", "good", "toxic")), F.min(F.struct("doc_id", "n", "good", "toxic")).alias("lead"))
     )
-    first = per_text.groupBy("text_key").agg(F.min("lead.doc_id").alias("first_id"))
+    # By now a text has one row for each part it is in.
+    first = F.min("lead.doc_id").over(Window.partitionBy("text_key"))
     is_first = F.col("lead.doc_id") == F.col("first_id")
-    split = per_text.join(first, "text_key").select(
+    split = per_text.withColumn("first_id", first).select(
         "part",
         F.inline(
             F.array(
