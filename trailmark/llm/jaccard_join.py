@@ -11,12 +11,14 @@ sets to skip most of the work:
   hardly ever share one.
 * In each list every set is compared with one leader. Sets that the leader
   links are connected, and need no comparison with each other.
-* Only lists with sets from several components are read again, in blocks of
-  similar size. Pairs of blocks whose sizes rule a link out, or that belong to
-  one component, are skipped whole. For the rest, a set's answers follow from
-  its leader's: similarity obeys the triangle inequality, which settles most
-  pairs, and a parity sketch bounds the differences of others. What is still
-  open is compared.
+* Only sets in lists with several components are looked at again, once each:
+  sets that such lists connect form a family, read in blocks of similar size.
+  Pairs of blocks whose sizes rule a link out, or that belong to one component,
+  are skipped whole. For the rest, a set's answers follow from its leader's:
+  similarity obeys the triangle inequality, which settles pairs with a common
+  leader, and a parity sketch bounds the differences of others. What is still
+  open is compared, until the components of the two sets are joined. So a task
+  returns fewer links than it has sets, however many of them are similar.
 """
 
 from __future__ import annotations
@@ -29,12 +31,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.llm.components import connected
-from trailmark.llm.tables import save_and_reread
+from trailmark.llm.tables import discard, save_and_reread
 from trailmark.llm.text_hashing import hash_runs, hash_words, mix, slices
 
 SLICE_BYTES = 1 << 20
 SKETCH_WORDS = 8
-BLOCK = 2048
+#: Most shingles, of all its sets together, that a block holds unless it is a single set.
+BLOCK = 1 << 18
 
 
 def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
@@ -96,13 +99,13 @@ def measure(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """(doc_id, text_key, n_shingles, set_id, sketch, keys) for each row; equal sets have equal set_id, an empty one has none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = size_classes(percent, 1000)
+        classes = size_classes(percent, 100_000 // percent)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 sizes, ids, sketches, keys = [], [], [], []
                 for shingles in shingle_sets(part, length):
-                    if len(shingles) >= classes[-1][0]:
-                        classes = size_classes(percent, 4 * len(shingles))
+                    if 100 * len(shingles) >= percent * classes[-1][0]:  # a larger set may be linked
+                        classes = size_classes(percent, 400 * len(shingles) // percent)
                     sizes.append(len(shingles))
                     ids.append(int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))])).view(np.int64)[0]) if len(shingles) else None)
                     sketches.append(parity_sketch(shingles))
@@ -122,48 +125,109 @@ def measure(docs: DataFrame, length: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """(a, b, common, total) for `pairs` (a, b) of sets that can be linked, counted on the texts; total is the size of the union."""
+def shingles_of(sets: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """(set_id, shingles) for each of `sets` (set_id, doc), read from the text of one of its documents."""
+    texts = docs.select(F.struct("doc_id", "text_key").alias("doc"), "text").join(sets.select("set_id", "doc"), "doc")
+    once = texts.groupBy("set_id").agg(F.first("text").alias("text"))  # rows may be repeated
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                found = [shingles.view(np.int64) for shingles in shingle_sets(part, length)]
+                yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array(found, pa.list_(pa.int64()))], names=["set_id", "shingles"])
+
+    return once.mapInArrow(run, "set_id long, shingles array<long>")
+
+
+def in_common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values two sorted sets share."""
+    if len(a) > len(b):
+        a, b = b, a
+    return int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+
+
+def compare(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """(a, b, common, total) for `pairs` (a, b) of sets that can be linked; total is the size of the union."""
     few = (100 - percent) * (F.col("size_a") + F.col("size_b")) >= (100 + percent) * differing_bits("sketch_a", "sketch_b")
     near = percent * F.greatest("size_a", "size_b") <= 100 * F.least("size_a", "size_b")
     for side in "ab":
-        columns = {"set_id": side, "n_shingles": f"size_{side}", "sketch": f"sketch_{side}", "doc": f"doc_{side}"}
+        columns = {"set_id": side, "n_shingles": f"size_{side}", "sketch": f"sketch_{side}"}
         pairs = pairs.join(sets.select(*(F.col(k).alias(v) for k, v in columns.items())), side)
-    pairs = pairs.where(near & few).select("a", "b", "doc_a", "doc_b")
+    pairs = pairs.where(near & few).select("a", "b")
     for side in "ab":
-        texts = docs.select(F.struct("doc_id", "text_key").alias(f"doc_{side}"), F.col("text").alias(f"text_{side}"))
-        pairs = pairs.join(texts, f"doc_{side}")
+        pairs = pairs.join(shingles.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text_a", SLICE_BYTES):
-                sides = [shingle_sets(pa.RecordBatch.from_arrays([part.column(f"text_{side}")], names=["text"]), length) for side in "ab"]
-                counts = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in zip(*sides, strict=True)]
-                common, both = np.array(counts, np.int64).reshape(-1, 2).T
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("a"), part.column("b"), pa.array(common), pa.array(both - common)], names=["a", "b", "common", "total"]
-                )
+            sides = [split_lists(batch.column(f"shingles_{side}")) for side in "ab"]
+            counts = [(in_common(a, b), len(a) + len(b)) for a, b in zip(*sides, strict=True)]
+            common, both = np.array(counts, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(common), pa.array(both - common)], names=["a", "b", "common", "total"]
+            )
+
+    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(count, "a long, b long, common long, total long")
 
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(count, "a long, b long, common long, total long")
+
+def split_lists(column: pa.ListArray) -> list[np.ndarray]:
+    """The lists of a column of sets of shingles, each sorted as the sets are."""
+    values, ends = column.flatten().to_numpy().view(np.uint64), np.cumsum(column.value_lengths().to_numpy())
+    return np.split(values, ends[:-1]) if len(column) else []
 
 
 def differing_bits(a: str, b: str):
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
 
 
-def open_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets from different components that share a list and may be linked.
-
-    `lists` has key, set_id, component, distance (to the leader of the list), size and sketch.
+class Block:
+    """The sets of one block of a list, as arrays."""
+
+    def __init__(self, sets: pa.StructArray):
+        columns = ("set_id", "component", "leader", "distance", "size")
+        self.ids, self.components, self.leaders, self.distances, self.sizes = (sets.field(x).to_numpy() for x in columns)
+        self.sketches = sets.field("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+        self.shingles = split_lists(sets.field("shingles"))
+
+
+def joining_links(left: Block, right: Block, percent: int) -> list[tuple[int, int]]:
+    """Linked pairs of sets from two blocks, as few as connect the components that links connect."""
+    names, places = np.unique(np.concatenate([left.components, right.components]), return_inverse=True)
+    label, (own, other), links = np.arange(len(names)), np.split(places, [len(left.ids)]), []
+    for k in range(len(left.ids)):
+        size = left.sizes[k] + right.sizes
+        apart = np.abs(right.distances - left.distances[k]) > 1 - percent / 100 + 1e-9  # false if a distance is not known
+        possible = ~(apart & (right.leaders == left.leaders[k])) & (label[other] != label[own[k]])
+        possible &= percent * np.maximum(left.sizes[k], right.sizes) <= 100 * np.minimum(left.sizes[k], right.sizes)
+        rest = np.flatnonzero(possible)
+        bits = np.bitwise_count(right.sketches[rest] ^ left.sketches[k]).sum(axis=1)
+        for j in rest[(100 + percent) * bits <= (100 - percent) * size[rest]].tolist():
+            a, b = label[own[k]], label[other[j]]
+            if a != b:
+                common = in_common(left.shingles[k], right.shingles[j])
+                if 100 * common >= percent * (int(size[j]) - common):
+                    links.append((int(left.ids[k]), int(right.ids[j])))
+                    label[label == b] = a
+    return links
+
+
+def links_between_components(lists: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect sets from different components that share a list.
+
+    `lists` has set_id, component, leader (of the list), distance (to the leader), size and sketch.
     """
-    by_size = Window.partitionBy("key").orderBy("size", "set_id")
-    entry = F.struct("set_id", "component", "distance", "size", "sketch")
+    families = connected(lists.select(F.col("leader").alias("a"), F.col("set_id").alias("b")))
+    nearest = F.min(F.struct(F.coalesce("distance", F.lit(float("nan"))).alias("distance"), "leader"))
+    sets = lists.groupBy("set_id").agg(nearest.alias("near"), *(F.first(x).alias(x) for x in ("component", "size", "sketch")))
+    sets = sets.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
+
+    by_size = Window.partitionBy("family").orderBy("size", "set_id").rowsBetween(Window.unboundedPreceding, 0)
+    entry = F.struct("set_id", "component", "near.leader", "near.distance", "size", "sketch", "shingles")
     blocks = (
-        lists.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK))
-        .groupBy("key", "block")
+        sets.withColumn("block", F.floor(F.sum("size").over(by_size) / BLOCK))
+        .join(shingles, "set_id")
+        .groupBy("family", "block")
         .agg(
             F.collect_list(entry).alias("sets"),
-            F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"),
             F.min("size").alias("low"),
             F.max("size").alias("high"),
             F.min("component").alias("one"),
@@ -171,38 +235,20 @@ def open_pairs(lists: DataFrame, percent: int) -> DataFrame:
         )
     )
     left, right = blocks.alias("l"), blocks.alias("r")
-    meeting = left.join(right, F.col("l.key") == F.col("r.key")).where(
+    meeting = left.join(right, F.col("l.family") == F.col("r.family")).where(
         (F.col("l.block") <= F.col("r.block"))
         & (percent * F.col("r.low") <= 100 * F.col("l.high"))
         & ~((F.col("l.one") == F.col("r.other")) & (F.col("l.other") == F.col("r.one")))
     )
-    most = 1 - percent / 100
-
-    def unpack(column: pa.ListArray) -> list[tuple[np.ndarray, ...]]:
-        """For each list its sets as arrays: id, component, distance, size and sketch."""
-        sets, cuts = column.flatten(), np.cumsum(column.value_lengths().to_numpy())[:-1]
-        columns = [sets.field(name).to_numpy() for name in ("set_id", "component", "distance", "size")]
-        columns.append(sets.field("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS))
-        return list(zip(*(np.split(values, cuts) for values in columns), strict=True))
 
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in zip(unpack(batch.column("left")), unpack(batch.column("right")), strict=True):
-                found = []
-                for k in range(len(a[0])):
-                    size = a[3][k] + b[3]
-                    possible = (b[1] != a[1][k]) & ~(np.abs(b[2] - a[2][k]) > most + 1e-9)  # an unknown distance rules nothing out
-                    possible &= percent * np.maximum(a[3][k], b[3]) <= 100 * np.minimum(a[3][k], b[3])
-                    rest = np.flatnonzero(possible)
-                    bits = np.bitwise_count(b[4][rest] ^ a[4][k]).sum(axis=1)
-                    rest = rest[(100 + percent) * bits <= (100 - percent) * size[rest]]
-                    found.append(np.stack([np.minimum(a[0][k], b[0][rest]), np.maximum(a[0][k], b[0][rest])]))
-                pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-
-    # Similar sets share many lists; one with the same members says nothing new.
-    arrays = meeting.select(F.col("l.sets").alias("left"), F.col("r.sets").alias("right"), F.col("l.members").alias("one"), F.col("r.members").alias("other"))
-    return arrays.dropDuplicates(["one", "other"]).select("left", "right").mapInArrow(test, "a long, b long").distinct()
+            for k in range(batch.num_rows):
+                sides = [Block(batch.column(side).slice(k, 1).flatten()) for side in ("left", "right")]
+                found = np.array(joining_links(*sides, percent), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+    return meeting.select(F.col("l.sets").alias("left"), F.col("r.sets").alias("right")).mapInArrow(run, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -223,14 +269,14 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     sets = save_and_reread(known.groupBy("set_id").agg(first, *(F.first(x).alias(x) for x in ("n_shingles", "sketch"))), "distinct_sets")
 
     in_list = Window.partitionBy("key")
-    entries = known.select("set_id", F.explode("keys").alias("key"))
+    entries = known.groupBy("set_id").agg(F.first("keys").alias("keys")).select("set_id", F.explode("keys").alias("key"))
     spread = entries.withColumns({"leader": F.min("set_id").over(in_list), "last": F.max("set_id").over(in_list)})
     lists = save_and_reread(spread.where("leader != last").select("key", "set_id", "leader").distinct(), "lists")
+    shingles = save_and_reread(shingles_of(sets.join(lists.select("set_id").distinct(), "set_id"), docs, length), "shingles")
 
     to_leader = lists.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
-    compared = save_and_reread(compare(to_leader, sets, docs, length, percent), "compared")
-    linked = F.expr(f"100 * common >= {percent} * total")
-    links = compared.where(linked).select("a", "b")
+    compared = save_and_reread(compare(to_leader, sets, shingles, percent), "compared")
+    links = compared.where(F.expr(f"100 * common >= {percent} * total")).select("a", "b")
     nodes = connected(links)
 
     distance = compared.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), (1 - F.col("common") / F.col("total")).alias("distance"))
@@ -240,12 +286,15 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         .withColumns({"one": F.min("component").over(in_list), "other": F.max("component").over(in_list)})
         .where("one != other")
         .join(distance, ["leader", "set_id"], "left")
-        .withColumn("distance", F.when(F.col("set_id") == F.col("leader"), 0.0).otherwise(F.coalesce("distance", F.lit(float("nan")))))
+        .withColumn("distance", F.when(F.col("set_id") == F.col("leader"), 0.0).otherwise(F.col("distance")))
         .join(sets.select("set_id", F.col("n_shingles").alias("size"), "sketch"), "set_id")
+        .select("set_id", "component", "leader", "distance", "size", "sketch")
     )
-    others = save_and_reread(compare(open_pairs(placed, percent), sets, docs, length, percent).where(linked).select("a", "b"), "more_links")
+    contested = save_and_reread(placed, "contested_sets")
+    others = save_and_reread(links_between_components(contested, shingles, percent), "more_links")
     if not others.isEmpty():
         nodes = connected(links.unionByName(others))
+    discard(lists, shingles, compared, contested, others)
 
     grouped = sets.select("set_id", F.col("doc.doc_id").alias("doc_id")).join(nodes.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))

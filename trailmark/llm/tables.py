@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmark.session import fresh_workspace
+from trailmark.sources.files import open_folder
 from trailmark.sources.tables import read_table
 
 
@@ -14,6 +17,9 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+_saved: dict[str, DataFrame] = {}  # what save_and_reread has written and nobody has removed, by folder
+
+
 def save_and_reread(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a new folder under the shared checkpoint folder and read it from there.
 
@@ -23,7 +29,24 @@ def save_and_reread(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_workspace(spark, name)
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    _saved[path] = spark.read.schema(df.schema).parquet(path)
+    return _saved[path]
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables from save_and_reread that nothing will read again."""
+    for path in [path for path, saved in _saved.items() if any(saved is table for table in tables)]:
+        system, folder = open_folder(_saved.pop(path).sparkSession, path)
+        system.delete(folder, True)
+
+
+@contextmanager
+def only_last_saved() -> Iterator[None]:
+    """Of what save_and_reread writes inside, keep only the last once that is done."""
+    before = set(_saved)
+    yield
+    *rest, _ = (table for path, table in _saved.items() if path not in before)
+    discard(*rest)
 
 
 def tokenizer_definition(path: str) -> str:
