@@ -3,7 +3,14 @@
 Each stage takes (spark, docs, root) and returns a DataFrame. All but the last
 return the columns of `documents`; the last returns packed token sequences.
 run() writes what each stage returns and reads it again for the next one, so a
-lost executor costs at most part of a stage.
+lost executor costs at most part of a stage. What a stage saves on its way is
+removed once its result is written.
+
+In every stage a null or empty text is a document without words, which the
+quality rules reject. Repeated rows stay repeated unless a rule removes them,
+rows without a doc_id are never taken for copies, and an empty table gives an
+empty result with the same columns. Where texts are alike, the smallest doc_id
+stays.
 """
 
 from __future__ import annotations
@@ -13,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trailmark.llm import jaccard_join, packing, personal_data, quality_rules, substring_dedup
 from trailmark.llm.jobs import END_ID, WORD_TOKENIZER
-from trailmark.llm.tables import read_documents, save_and_reread, tokenizer_definition
+from trailmark.llm.tables import only_last_saved, read_documents, save_and_reread, tokenizer_definition
 
 
 def with_lengths(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -58,5 +65,6 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     docs = read_documents(spark, root)
     for name, stage in STAGES:
-        docs = save_and_reread(stage(spark, docs, root), name)
+        with only_last_saved():
+            docs = save_and_reread(stage(spark, docs, root), name)
     return docs
