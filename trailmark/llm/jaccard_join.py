@@ -234,6 +234,7 @@ def links_between_components(lists: DataFrame, shingles: DataFrame, percent: int
             F.max("component").alias("other"),
         )
     )
+    blocks = save_and_reread(blocks, "families")
     left, right = blocks.alias("l"), blocks.alias("r")
     meeting = left.join(right, F.col("l.family") == F.col("r.family")).where(
         (F.col("l.block") <= F.col("r.block"))

@@ -17,6 +17,8 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+#: Lets Spark delete the shuffle files of a write once it is done, as its result is read from the new files.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _saved: dict[str, DataFrame] = {}  # what save_and_reread has written and nobody has removed, by folder
 
 
@@ -28,7 +30,12 @@ def save_and_reread(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_workspace(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     _saved[path] = spark.read.schema(df.schema).parquet(path)
     return _saved[path]
 
