@@ -97,6 +97,11 @@ def weekly_engagement_rollup(spark: SparkSession, root: str) -> DataFrame:
     return reports.weekly_engagement_rollup(_pageviews(spark, root))
 
 
+def rolling_active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors of the last 1, 7 and 30 days, for every day and section."""
+    return reports.rolling_active_visitors(_pageviews(spark, root))
+
+
 def landing_page_report(spark: SparkSession, root: str) -> DataFrame:
     """Landing sections and how many of their users bought."""
     return reports.landing_page_report(_pageviews(spark, root))

@@ -10,7 +10,7 @@ of days before any window runs over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.functions.expressions import (
@@ -153,6 +153,54 @@ def weekly_engagement_rollup(pageviews: DataFrame) -> DataFrame:
     )
 
 
+def rolling_active_visitors(pageviews: DataFrame, windows: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Exact distinct visitors of the last 1, 7 and 30 days, for every day, per section and for the whole site.
+
+    The whole site has no section (NULL). `windows` are lengths in days, the
+    longest last; a day is left out if that one holds no visitor, and so are
+    days after the latest event. Facts without a date don't count.
+
+    A visitor is counted once per stretch of days on which a window holds
+    them: one more when it begins, one less when it ends. These changes add up
+    in every map task, and running totals over them give each day's count, so
+    no row is repeated for the days of a window.
+    """
+    names = [f"visitors_{days}d" for days in windows]
+    facts = section_facts(pageviews).where(F.col("interaction_date").isNotNull())
+    sections = F.explode(F.array("primary_category_display", F.lit(None))).alias("primary_category")
+    visits = facts.select("user_key", "interaction_date", sections)
+    active = visits.groupBy("user_key", "primary_category").agg(F.sort_array(F.collect_set("interaction_date")).alias("days"))
+
+    def change(day: Column, amounts: list[int]) -> Column:
+        return F.struct(day.alias("day"), *(F.lit(n).cast("long").alias(name) for n, name in zip(amounts, names, strict=True)))
+
+    def changes(day: Column, place: Column) -> Column:
+        following = F.get("days", place + 1)
+        ends = [
+            change(F.least(F.date_add(day, length), following), [-(length == other) for other in windows])
+            for length in windows
+        ]
+        return F.array(change(day, [1] * len(windows)), *ends)
+
+    by_day = (
+        active.select("primary_category", F.inline(F.flatten(F.transform("days", changes))))
+        .groupBy("primary_category", "day")
+        .agg(*(F.sum(name).alias(name) for name in names))
+    )
+    latest = facts.agg(F.max("interaction_date").alias("latest"))
+    in_order = Window.partitionBy("primary_category").orderBy("day")
+    totals = by_day.select(
+        "primary_category",
+        "day",
+        F.lead("day").over(in_order).alias("next_day"),
+        *(F.sum(name).over(in_order).alias(name) for name in names),
+    )
+    # Between two changes the totals stay as they are; the last change always brings them to zero.
+    held = totals.where(F.col(names[-1]) > 0)
+    every_day = F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("as_of_date")
+    return held.select(every_day, "primary_category", *names).where(F.col("as_of_date") <= latest.scalar())
+
+
 def user_engagement_profile(pageviews: DataFrame) -> DataFrame:
     """Views, engaged views, sections visited, active days and first/last seen per user."""
     return (
