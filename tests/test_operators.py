@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trailmark.functions import expressions as E
 from trailmark.operators.dedup import keep_earliest_delivery, keep_latest_instant
 from trailmark.operators.quality import QualityGateFailed, enforce, quality_report
-from trailmark.plans import models
+from trailmark.plans import models, reports
 from trailmark.schemas import RAW, STAGING
 from trailmark.sources.lake import EmptyBatch, land_batch, read_lake
 
@@ -152,3 +152,19 @@ def test_land_batch_refuses_empty_and_prunes_on_read(spark, tmp_path):
     assert read_lake(spark, lake, "2026-06-02", "2026-06-02").count() == 1
     plan = read_lake(spark, lake, "2026-06-02", "2026-06-02")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2026-06-02" in plan
+
+
+def test_rolling_visitors_over_a_gap_and_sections(spark):
+    visits = [("u1", "/home", 1), ("u1", "/home", 1), ("u1", "/blog", 3), ("u2", "/home", 3), ("u1", "/home", 40), (None, "/home", 40)]
+    start = dt.datetime(2025, 12, 31, 10)
+    rows = [
+        (f"e{k}", user, f"{(start + dt.timedelta(days=day)).isoformat()}Z", "page_view", path, "mobile", 1.0)
+        for k, (user, path, day) in enumerate(visits)
+    ]
+    found = reports.rolling_active_visitors(models.pageviews_from_raw(raw(spark, rows))).collect()
+    counts = {((r.as_of_date - dt.date(2025, 12, 31)).days, r.primary_category): tuple(r)[2:] for r in found}
+    assert len(counts) == len(found)
+    assert {day for day, section in counts if section is None} == {*range(1, 33), 40}
+    assert counts[3, None] == (2, 2, 2) and counts[3, "HOME"] == (1, 2, 2) and counts[3, "BLOG"] == (1, 1, 1)
+    assert counts[8, "HOME"] == (0, 1, 2) and counts[31, "HOME"] == (0, 0, 1) and counts[31, None] == (0, 0, 2)
+    assert counts[40, None] == counts[40, "HOME"] == (2, 2, 2) and (40, "BLOG") not in counts

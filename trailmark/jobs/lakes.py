@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.plans import audits, json_audits, json_ingest
+from trailmark.plans import audits, erasure, json_audits, json_ingest
 from trailmark.plans.catalog import point_table
 from trailmark.plans.refresh import refresh
 from trailmark.schemas import RAW_COLUMNS
 from trailmark.session import fresh_workspace, workspace
 from trailmark.sources.json_lake import lake_rows_from_drops
 from trailmark.sources.lake import compact, land_batch, publish_lake_view, read_lake
-from trailmark.sources.tables import read_json_drops, read_raw_events
+from trailmark.sources.tables import read_json_drops, read_raw_events, read_raw_rows
 
 RAW_LAKE_TABLE = "raw_clickstream_lake"
 CLEAN_TABLE = "raw_events_clean"
@@ -43,6 +43,19 @@ def migrate_json_lake(spark: SparkSession, root: str) -> DataFrame:
     return lake.select(*RAW_COLUMNS, "dt", "object_key")
 
 
+def erase_visitor(spark: SparkSession, root: str, visitor: str = "USR_4242", new_root: str | None = None) -> DataFrame:
+    """Write both lakes without a visitor, rebuild every model from them, and report each object that held the visitor.
+
+    The new lakes are tables under `new_root`, a fresh folder by default. The
+    lakes under `root` stay until their owner removes them.
+    """
+    new_root = new_root or fresh_workspace(spark, "lakes_after_erasure")
+    events, drops = read_raw_events(spark, root), read_json_drops(spark, root)
+    erasure.write_lakes_without(events, drops, visitor, new_root)
+    refresh(read_raw_rows(spark, new_root), workspace(spark, "warehouse"))
+    return erasure.objects_holding(events, drops, visitor)
+
+
 def ingest_json_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Load every file of a JSON lake folder, set broken ones aside, and report what became of each."""
     return json_ingest.ingest_folder(spark, folder, fresh_workspace(spark, "broken_json"), workspace(spark, "warehouse"))

@@ -9,8 +9,11 @@ with built-in JSON functions and a declared schema.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,19 +148,55 @@ def file_records(body: Column, record_type: T.DataType) -> Column:
     )[0]
 
 
+def checked_records(body: Column, record_type: T.DataType) -> Column:
+    """file_records, but a text that holds anything else than JSON records fails the job."""
+    return F.transform(
+        F.array(file_records(body, record_type)),
+        lambda records: F.when(records.isNotNull() | body.isNull(), records).otherwise(
+            F.raise_error(F.concat(F.lit("not a single JSON value for each record: "), F.substring(body, 1, 200)))
+        ),
+    )[0]
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _element_texts(bodies: pd.Series) -> pd.Series:
+    """The text of each record in an array. Built-in functions return it written anew, which alters numbers such as 1.10."""
+    decoder, before_record = json.JSONDecoder(strict=False), re.compile(r"[\s,\[]*(?={)")
+
+    def split(body: str | None) -> list[str] | None:
+        if body is None:
+            return None
+        texts, end = [], 0
+        while start := before_record.match(body, end):
+            _, end = decoder.raw_decode(body, start.end())
+            texts.append(body[start.end() : end])
+        return texts
+
+    return bodies.map(split)
+
+
+def record_texts(body: Column) -> Column:
+    """The text of each record of a valid file as it stands there, in the order of file_records."""
+    return F.when(is_array_body(body), _element_texts(F.when(is_array_body(body), body))).otherwise(_lines(body))
+
+
+def body_of_records(texts: Column, body: Column) -> Column:
+    """The text of a file in the layout of `body` that holds the records `texts`."""
+    layout = body_layout(body)
+    return (
+        F.when(layout == F.lit(LINES), F.concat(F.array_join(texts, "\n"), F.lit("\n")))
+        .when(layout == F.lit(ARRAY_ONE_LINE), F.concat(F.lit("["), F.array_join(texts, ", "), F.lit("]")))
+        .otherwise(F.concat(F.lit("[\n"), F.array_join(texts, ",\n"), F.lit("\n]")))
+    )
+
+
 def drop_records(drops: DataFrame, record_type: T.DataType, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per JSON record of every file, parsed as `record_type` into column `record`.
 
     Arrays are parsed whole; line files are split into non-blank lines. A file
     that holds anything but JSON records fails the job. Copies stay separate rows.
     """
-    parsed = F.transform(
-        F.array(file_records(F.col("body"), record_type)),
-        lambda records: F.when(records.isNotNull() | F.col("body").isNull(), records).otherwise(
-            F.raise_error(F.concat(F.lit("not a single JSON value for each record: "), F.substring("body", 1, 200)))
-        ),
-    )[0]
-    return drops.select(*carry, F.explode(parsed).alias("record"))
+    return drops.select(*carry, F.explode(checked_records(F.col("body"), record_type)).alias("record"))
 
 
 def text_to_double(c: Column, strict: bool = True) -> Column:
