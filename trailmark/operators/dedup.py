@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "__rank"
+_SHARED = "__shared"
 
 
 def ascending(*names: str) -> list[Column]:
@@ -56,3 +57,15 @@ def keep_earliest_delivery(raw: DataFrame, keys: Sequence[str] = ("event_id",))
 def keep_latest_instant(events: DataFrame, keys: Sequence[str] = ("event_id",)) -> DataFrame:
     """Cleaned rows with a non-NULL id deduplicated by id, keeping the latest instant."""
     return keep_first(events.where(F.col("event_id").isNotNull()), keys, latest_instant())
+
+
+def rows_sharing(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose values in `columns` are on several rows.
+
+    Rows are counted by a 64-bit hash of the values, which takes little memory
+    and few bytes to shuffle. Where hashes collide, a row that shares nothing
+    may be among them, so callers still group by the values themselves.
+    """
+    hashed = df.withColumn(_SHARED, F.xxhash64(*columns))
+    shared = hashed.groupBy(_SHARED).count().where("count > 1").select(_SHARED)
+    return hashed.join(shared, _SHARED, "left_semi").drop(_SHARED)

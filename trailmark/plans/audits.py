@@ -19,7 +19,7 @@ from trailmark.functions.expressions import (
     try_parse_instant,
     utc_date,
 )
-from trailmark.operators.dedup import earliest_delivery
+from trailmark.operators.dedup import rows_sharing
 from trailmark.schemas import ACCEPTED_DEVICES, ANONYMOUS, RAW_COLUMNS
 
 NULL_EVENT_ID = "null_event_id"
@@ -40,7 +40,7 @@ def bad_device(device: Column | None = None, accepted=ACCEPTED_DEVICES) -> Colum
 def check_unique_raw(raw: DataFrame) -> DataFrame:
     """Non-NULL ids on more than one raw row, with rows and distinct objects carrying each."""
     return (
-        raw.where(F.col("event_id").isNotNull())
+        rows_sharing(raw.where(F.col("event_id").isNotNull()).select("event_id", "object_key"), "event_id")
         .groupBy("event_id")
         .agg(_rows().alias("row_count"), F.count_distinct("object_key").alias("object_count"))
         .where(F.col("row_count") > 1)
