@@ -27,6 +27,7 @@ def test_rows_sharing_values(deliveries):
     "audit, expected",
     [
         (audits.check_unique_raw, {("1", 2, 1), ("2", 2, 1)}),
+        (audits.conflicting_event_versions, {("2", 2, 2, 2, True)}),
     ],
 )
 def test_audits_of_repeated_rows(deliveries, audit, expected):

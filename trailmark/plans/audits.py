@@ -137,12 +137,15 @@ def _asc_key(c: Column) -> list[Column]:
 def conflicting_event_versions(raw: DataFrame, anonymous: str = ANONYMOUS) -> DataFrame:
     """Ids delivered with different contents, and whether keep-earliest and keep-latest disagree.
 
-    Versions are first reduced to distinct rows per id; the two winners are
-    then found by two struct minimums in the same aggregation.
+    Only ids on several rows can have several versions. Their rows are reduced
+    to distinct ones per id; the two winners are then found by two struct
+    minimums in the same aggregation. A time that is no instant fails the job,
+    whatever id it belongs to.
     """
+    timed = raw.where(F.col("event_id").isNotNull()).select(*RAW_COLUMNS, parse_instant("timestamp").alias("instant"))
     versions = (
-        raw.where(F.col("event_id").isNotNull())
-        .groupBy(*RAW_COLUMNS)
+        rows_sharing(timed, "event_id")
+        .groupBy(*RAW_COLUMNS, "instant")
         .agg(_rows().alias("n"))
         .withColumn("version", F.struct(*RAW_COLUMNS))
     )
@@ -151,7 +154,7 @@ def conflicting_event_versions(raw: DataFrame, anonymous: str = ANONYMOUS) -> Da
         F.col("version"),
     )
     latest = F.struct(
-        *_desc_instant_key(parse_instant("timestamp")),
+        *_desc_instant_key(F.col("instant")),
         *_asc_key(F.coalesce(F.col("user_id"), F.lit(anonymous))),
         *_asc_key(F.col("event_type")),
         *_asc_key(F.lower("page_path")),
