@@ -28,6 +28,7 @@ def test_rows_sharing_values(deliveries):
     [
         (audits.check_unique_raw, {("1", 2, 1), ("2", 2, 1)}),
         (audits.conflicting_event_versions, {("2", 2, 2, 2, True)}),
+        (audits.retry_copies_by_batch, {("2026-06-05", "a", 7, 5, 2)}),
     ],
 )
 def test_audits_of_repeated_rows(deliveries, audit, expected):

@@ -113,13 +113,20 @@ def late_rows_by_arrival_date(raw: DataFrame) -> DataFrame:
 
 
 def retry_copies_by_batch(raw: DataFrame) -> DataFrame:
-    """Objects holding one row version more than once, with how many extra copies."""
-    versions = raw.groupBy("object_key", "dt", *RAW_COLUMNS).agg(_rows().alias("n"))
+    """Objects holding one row version more than once, with how many extra copies.
+
+    Versions are told apart only among rows that have a copy; of the others it is enough to know how many there are.
+    """
+    version = ("object_key", "dt", *RAW_COLUMNS)
+    copied = rows_sharing(raw.select(*version), *version).groupBy(*version).agg(_rows().alias("n")).where("n > 1")
+    copies = copied.select("object_key", "dt", F.lit(0).cast("bigint").alias("row_count"), (F.col("n") - 1).alias("copies"))
+    sizes = raw.groupBy("object_key", "dt").agg(_rows().alias("row_count")).withColumn("copies", F.lit(0).cast("bigint"))
     return (
-        versions.groupBy("object_key", "dt")
-        .agg(F.sum("n").cast("bigint").alias("row_count"), _rows().alias("distinct_rows"))
-        .withColumn("copies", F.col("row_count") - F.col("distinct_rows"))
+        sizes.unionByName(copies)
+        .groupBy("object_key", "dt")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
+        .withColumn("distinct_rows", F.col("row_count") - F.col("copies"))
         .select("dt", "object_key", "row_count", "distinct_rows", "copies")
     )
 
