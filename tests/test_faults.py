@@ -81,6 +81,8 @@ def test_quarantine_when_one_side_is_empty(spark, device, quarantined):
     root = write_lake(spark, [event(device=device)])
     assert lakes.quarantine_invalid_events(spark, root).count() == quarantined
     assert spark.table(lakes.CLEAN_TABLE).count() == 1 - quarantined
+    # Each set is written by its own scan; dealing rows to folders by verdict would sort them first.
+    assert not any("verdict=" in file for file in spark.table(lakes.QUARANTINE_TABLE).inputFiles())
 
 
 def test_resends_with_nulls_in_different_columns(spark):

@@ -73,20 +73,15 @@ def compact_lake_partitions(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_events(spark: SparkSession, root: str) -> DataFrame:
     """Split raw rows into a clean set and a quarantine with reasons; return the quarantine.
 
-    One pass writes every row once, partitioned by verdict; the clean and
-    quarantine tables are the two partitions. An empty file in each gives both
-    their columns when no row, or every row, breaks a rule.
+    Each set is written on its own, straight from a scan. A single write dealt
+    by verdict would sort all rows of a task first, in memory that grows with them.
     """
     out_root = fresh_workspace(spark, "quarantine")
-    classified = audits.classify_rows(read_raw_events(spark, root)).withColumn(
-        "verdict", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    for verdict in ("clean", "quarantine"):
-        no_rows = spark.createDataFrame([], classified.drop("verdict").schema)
-        no_rows.write.parquet(f"{out_root}/verdict={verdict}")
-    classified.write.mode("append").option("compression", "snappy").partitionBy("verdict").parquet(out_root)
-    point_table(spark, CLEAN_TABLE, f"{out_root}/verdict=clean")
-    point_table(spark, QUARANTINE_TABLE, f"{out_root}/verdict=quarantine")
+    classified = audits.classify_rows(read_raw_events(spark, root))
+    clean = classified.where("reason IS NULL").withColumn("reason", F.lit(None).cast("string"))
+    for table, rows in ((CLEAN_TABLE, clean), (QUARANTINE_TABLE, classified.where("reason IS NOT NULL"))):
+        rows.write.option("compression", "snappy").parquet(f"{out_root}/{table}")
+        point_table(spark, table, f"{out_root}/{table}")
     return spark.table(QUARANTINE_TABLE).select(*RAW_COLUMNS, "object_key", "reason")
 
 
