@@ -7,11 +7,11 @@ checkpoint neither loses nor repeats a batch.
 
 - landing: appends every row to a dt-partitioned Parquet lake;
 - first-delivery dedup: keeps, per event id, the first arrival (smallest
-  received_at, then the staging order), with no lateness limit, as a keyed
-  aggregate in the state store;
+  received_at, then the staging order), with no lateness limit; each
+  micro-batch is compared with the rows landed before it, so no state of all
+  ids is held in memory;
 - running aggregates (daily pageviews, ingest monitor, gateway error rate):
-  kept in Spark's state store and published as a catalog table per
-  micro-batch.
+  published as a catalog table per micro-batch.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from trailmark.functions.expressions import (
     path_category,
     utc_date,
 )
-from trailmark.operators.dedup import keep_first
+from trailmark.operators.dedup import earliest_delivery, keep_first
 from trailmark.plans.catalog import RollingTable
 from trailmark.plans.gateway import gateway_error_rate
 from trailmark.plans.audits import bad_device
@@ -48,6 +48,7 @@ LAKE_OUT_SCHEMA = T.StructType([*RAW.fields, T.StructField("dt", T.StringType(),
 KEPT_SCHEMA = T.StructType(
     [
         *LAKE_OUT_SCHEMA.fields,
+        T.StructField("received_at", T.TimestampType(), True),
         T.StructField("batch_id", T.LongType(), True),
     ]
 )
@@ -112,26 +113,39 @@ class QueryGroup:
 
 def delivery_order() -> Column:
     """Struct ordering the deliveries of one id: smallest arrival first, then the
-    staging order (each field ascending, NULLs last, NaN above numbers)."""
+    staging order (each field ascending, NULLs last, NaN above numbers), then dt."""
     parts = [F.col("received_at")]
     for c in ("timestamp", "user_id", "event_type", "page_path", "device", "duration_seconds"):
         parts += [F.col(c).isNull(), F.col(c)]
+    parts.append(F.col("dt"))
     return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
 
-def first_delivery(batches: DataFrame) -> DataFrame:
-    """Streaming aggregate: per non-NULL event id, its first delivery so far.
+def read_kept(spark: SparkSession, kept_root: str) -> DataFrame:
+    """All rows landed by land_first_deliveries, with their micro-batch."""
+    return spark.read.schema(KEPT_SCHEMA).option("basePath", kept_root).parquet(kept_root)
+
+
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """Per non-NULL event id, its first delivery among the rows of one micro-batch."""
+    rows = batch.where(F.col("event_id").isNotNull()).select(*LAKE_OUT_SCHEMA.fieldNames(), "received_at")
+    return keep_first(rows, ["event_id"], [F.asc("received_at"), *earliest_delivery(), F.asc("dt")])
+
 
-    The smallest (order, row) struct per id is kept in the
-    state store on the JVM with no timeout, so a delivery days later is still
-    a duplicate. Update mode emits every id a micro-batch touches.
+def land_first_deliveries(batch: DataFrame, batch_id: int, kept_root: str) -> None:
+    """Land the rows of a micro-batch that come before every delivery of their id landed so far.
+
+    A delivery days later is still a duplicate. A row that arrived earlier than
+    the one kept takes its place, as the id's latest landed row counts. Only
+    older micro-batches are compared, so one that runs again lands the same rows.
     """
-    row = F.struct(*[F.col(c) for c in LAKE_OUT_SCHEMA.fieldNames()])
-    keyed = batches.where(F.col("event_id").isNotNull()).select(
-        "event_id",
-        F.struct(delivery_order().alias("order"), row.alias("row")).alias("best"),
-    )
-    return keyed.groupBy("event_id").agg(F.min("best").alias("best")).select("best.row.*")
+    first = first_deliveries(batch)
+    if batch_id > 0:
+        landed = read_kept(batch.sparkSession, kept_root).where(F.col("batch_id") < batch_id)
+        landed = landed.select(F.col("event_id").alias("landed_id"), delivery_order().alias("landed_order"))
+        known = (F.col("event_id") == F.col("landed_id")) & (F.col("landed_order") <= F.col("order"))
+        first = first.withColumn("order", delivery_order()).join(landed, known, "left_anti").drop("order")
+    _batch_writer(kept_root)(first, batch_id)
 
 
 def _batch_writer(out_root: str):
@@ -145,15 +159,12 @@ def _batch_writer(out_root: str):
 def start_dedup(batches: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> QueryGroup:
     """Land first deliveries under out_root/kept and NULL-id rows under out_root/null_ids.
 
-    Two queries on the same source: the keyed aggregate written per
+    Two queries on the same source: the first deliveries landed per
     micro-batch, and the NULL-id rows appended unchanged (copies included).
     Read the result with read_first_deliveries.
     """
-    kept = (
-        first_delivery(batches)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint}/kept")
-        .foreachBatch(_batch_writer(f"{out_root}/kept"))
+    kept = batches.writeStream.option("checkpointLocation", f"{checkpoint}/kept").foreachBatch(
+        lambda batch, batch_id: land_first_deliveries(batch, batch_id, f"{out_root}/kept")
     )
     nulls = (
         batches.where(F.col("event_id").isNull())
@@ -175,8 +186,7 @@ def read_first_deliveries(spark: SparkSession, out_root: str) -> DataFrame:
 
 def latest_kept(spark: SparkSession, kept_root: str) -> DataFrame:
     """The row that each event id keeps after all micro-batches so far."""
-    kept = spark.read.schema(KEPT_SCHEMA).option("basePath", kept_root).parquet(kept_root)
-    return keep_first(kept, ["event_id"], [F.desc("batch_id")]).drop("batch_id")
+    return keep_first(read_kept(spark, kept_root), ["event_id"], [F.desc("batch_id")]).drop("batch_id", "received_at")
 
 
 def _publisher(table: str, warehouse: str, finish: Callable[[DataFrame], DataFrame] | None):
@@ -229,13 +239,13 @@ def start_daily_pageviews(
     date, so counts are taken from the rows kept at that time. A micro-batch
     that runs again replaces its own folder and publishes the same counts.
     """
-    land, rolling = _batch_writer(kept_root), RollingTable(table, warehouse)
+    rolling = RollingTable(table, warehouse)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        land(batch, batch_id)
+        land_first_deliveries(batch, batch_id, kept_root)
         rolling.publish(daily_pageviews(latest_kept(batch.sparkSession, kept_root)))
 
-    writer = first_delivery(batches).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = batches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
