@@ -26,7 +26,8 @@ from trailmark.llm import (
 )
 from trailmark.llm.piece_encoding import as_bytes, encoder
 from trailmark.llm.tables import tokenizer_definition
-from trailmark.session import fresh_workspace
+from trailmark.session import fresh_workspace, workspace
+from trailmark.sources.files import names_in
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -128,6 +129,15 @@ def test_similar_documents(docs, no_docs, length, percent):
     assert jaccard_join.similar_documents(no_docs, length, percent).count() == 0
 
 
+def test_index_of_the_join_is_built_in_equal_portions(spark, docs):
+    measured = jaccard_join.measure(docs.select("doc_id", "text", F.lit(0).cast("long").alias("text_key")), 5, 80)
+    sizes = measured.agg(*(F.sum(F.size(name)) for name in jaccard_join.KEYS)).first()
+    assert len(sizes) > 1 and max(sizes) < 1.5 * min(sizes)
+    before = names_in(spark, workspace(spark, "shingle_sets"))
+    jaccard_join.similar_documents(docs, 5, 80)
+    assert names_in(spark, workspace(spark, "shingle_sets")) == before  # the keys do not stay on disk
+
+
 def test_repeated_rows_are_compared_once(spark):
     """Two similar texts, each on many rows that share a doc_id, beside a group of near copies that is not linked to either."""
     words = [f"w{i}" for i in range(100)]

@@ -8,7 +8,8 @@ sets to skip most of the work:
 * A set, sorted by hash, is cut at fixed hash positions into more segments than
   two linked sets can have differences, so linked sets have a segment in
   common. The index has one list for each segment content. Unrelated sets
-  hardly ever share one.
+  hardly ever share one. As long sets have hundreds of segments, the index is
+  built in portions, and of each only lists with several sets are kept.
 * In each list every set is compared with one leader. Sets that the leader
   links are connected, and need no comparison with each other.
 * Only sets in lists with several components are looked at again, once each:
@@ -24,6 +25,7 @@ sets to skip most of the work:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,11 @@ SLICE_BYTES = 1 << 20
 SKETCH_WORDS = 8
 #: Most shingles, of all its sets together, that a block holds unless it is a single set.
 BLOCK = 1 << 18
+#: Most partners of a set that are compared with it in one group.
+CHUNK = 1000
+#: How many portions the index is built in; its keys are shuffled for one portion at a time.
+PORTIONS = 8
+KEYS = [f"keys_{portion}" for portion in range(PORTIONS)]
 
 
 def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
@@ -96,20 +103,22 @@ def shingle_sets(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
 
 
 def measure(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """(doc_id, text_key, n_shingles, set_id, sketch, keys) for each row; equal sets have equal set_id, an empty one has none."""
+    """(doc_id, text_key, n_shingles, set_id, sketch) and the keys of each portion for each row; equal sets have equal set_id, an empty one has none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = size_classes(percent, 100_000 // percent)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                sizes, ids, sketches, keys = [], [], [], []
+                sizes, ids, sketches, keys = [], [], [], {name: [] for name in KEYS}
                 for shingles in shingle_sets(part, length):
                     if 100 * len(shingles) >= percent * classes[-1][0]:  # a larger set may be linked
                         classes = size_classes(percent, 400 * len(shingles) // percent)
                     sizes.append(len(shingles))
                     ids.append(int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))])).view(np.int64)[0]) if len(shingles) else None)
                     sketches.append(parity_sketch(shingles))
-                    keys.append(signatures(shingles, percent, classes).view(np.int64))
+                    found = signatures(shingles, percent, classes)
+                    for portion, name in enumerate(KEYS):
+                        keys[name].append(found[found % np.uint64(PORTIONS) == portion].view(np.int64))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": part.column("doc_id"),
@@ -117,12 +126,20 @@ def measure(docs: DataFrame, length: int, percent: int) -> DataFrame:
                         "n_shingles": pa.array(sizes, pa.int64()),
                         "set_id": pa.array(ids, pa.int64()),
                         "sketch": pa.array(sketches, pa.list_(pa.int64())),
-                        "keys": pa.array(keys, pa.list_(pa.int64())),
                     }
+                    | {name: pa.array(found, pa.list_(pa.int64())) for name, found in keys.items()}
                 )
 
-    schema = "doc_id long, text_key long, n_shingles long, set_id long, sketch array<long>, keys array<long>"
-    return docs.mapInArrow(run, schema)
+    schema = "doc_id long, text_key long, n_shingles long, set_id long, sketch array<long>"
+    return docs.mapInArrow(run, ", ".join([schema, *(f"{name} array<long>" for name in KEYS)]))
+
+
+def shared_lists(known: DataFrame, keys: str) -> DataFrame:
+    """(key, set_id, leader) for each list of one portion of the index that holds several sets; the smallest set leads."""
+    in_list = Window.partitionBy("key")
+    entries = known.groupBy("set_id").agg(F.first(keys).alias("keys")).select("set_id", F.explode("keys").alias("key"))
+    spread = entries.withColumns({"leader": F.min("set_id").over(in_list), "last": F.max("set_id").over(in_list)})
+    return spread.where("leader != last").select("key", "set_id", "leader").distinct()
 
 
 def shingles_of(sets: DataFrame, docs: DataFrame, length: int) -> DataFrame:
@@ -147,15 +164,21 @@ def in_common(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def compare(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """(a, b, common, total) for `pairs` (a, b) of sets that can be linked; total is the size of the union."""
+    """(a, b, common, total) for `pairs` (a, b) of sets that can be linked; total is the size of the union.
+
+    The shingles of each set are fetched once for each `a`, in chunks that hold `a` itself and some of its partners.
+    """
     few = (100 - percent) * (F.col("size_a") + F.col("size_b")) >= (100 + percent) * differing_bits("sketch_a", "sketch_b")
     near = percent * F.greatest("size_a", "size_b") <= 100 * F.least("size_a", "size_b")
     for side in "ab":
         columns = {"set_id": side, "n_shingles": f"size_{side}", "sketch": f"sketch_{side}"}
         pairs = pairs.join(sets.select(*(F.col(k).alias(v) for k, v in columns.items())), side)
-    pairs = pairs.where(near & few).select("a", "b")
-    for side in "ab":
-        pairs = pairs.join(shingles.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
+    turn = F.row_number().over(Window.partitionBy("a").orderBy("b"))
+    pairs = save_and_reread(pairs.where(near & few).select("a", "b", F.floor(turn / CHUNK).alias("chunk")), "pairs")
+    wanted = pairs.union(pairs.select("a", F.col("a").alias("b"), "chunk").distinct()).withColumnRenamed("b", "set_id")
+    a_first = Window.partitionBy("a", "chunk").orderBy(F.col("set_id") != F.col("a")).rowsBetween(Window.unboundedPreceding, 0)
+    fetched = wanted.join(shingles, "set_id").withColumn("shingles_a", F.first("shingles").over(a_first))
+    pairs = fetched.where("set_id != a").withColumnsRenamed({"set_id": "b", "shingles": "shingles_b"})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,15 +287,15 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     empty table gives no rows. Sets are compared by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    rows = save_and_reread(measure(docs, length, percent), "shingle_sets")
-    known = rows.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
+    measured = save_and_reread(measure(docs, length, percent), "shingle_sets")
+    rows = save_and_reread(measured.select("doc_id", "n_shingles", "set_id"), "set_of_each_row")
+    known = measured.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
     first = F.min(F.struct("doc_id", "text_key")).alias("doc")
     sets = save_and_reread(known.groupBy("set_id").agg(first, *(F.first(x).alias(x) for x in ("n_shingles", "sketch"))), "distinct_sets")
 
-    in_list = Window.partitionBy("key")
-    entries = known.groupBy("set_id").agg(F.first("keys").alias("keys")).select("set_id", F.explode("keys").alias("key"))
-    spread = entries.withColumns({"leader": F.min("set_id").over(in_list), "last": F.max("set_id").over(in_list)})
-    lists = save_and_reread(spread.where("leader != last").select("key", "set_id", "leader").distinct(), "lists")
+    portions = [save_and_reread(shared_lists(known, keys), "lists") for keys in KEYS]
+    discard(measured)
+    lists, in_list = reduce(DataFrame.unionByName, portions), Window.partitionBy("key")
     shingles = save_and_reread(shingles_of(sets.join(lists.select("set_id").distinct(), "set_id"), docs, length), "shingles")
 
     to_leader = lists.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
@@ -295,7 +318,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     others = save_and_reread(links_between_components(contested, shingles, percent), "more_links")
     if not others.isEmpty():
         nodes = connected(links.unionByName(others))
-    discard(lists, shingles, compared, contested, others)
+    discard(*portions, shingles, compared, contested, others)
 
     grouped = sets.select("set_id", F.col("doc.doc_id").alias("doc_id")).join(nodes.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
