@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from trailmark.session import fresh_workspace
+from trailmark.session import fresh_workspace, workspace
 from trailmark.sources.files import names_in
 from trailmark.streaming import streams
 
@@ -24,3 +24,14 @@ def test_first_deliveries_without_state(spark):
     landed = streams.read_kept(spark, f"{base}/out/kept").where("batch_id = 1").collect()
     assert {r.event_id for r in landed} == {"2", "3"}  # a duplicate is not landed again
     assert "state" not in names_in(spark, f"{base}/checkpoint/kept")
+
+
+def test_daily_pageviews_follow_a_displaced_delivery(spark):
+    base = fresh_workspace(spark, "displaced_pageviews")
+    for arrival, event_day in ((6, 5), (4, 3)):  # the second delivery arrived earlier and names another day
+        row = ("1", "u", f"2026-06-{event_day:02d}T10:00:00Z", "page_view", "/shop/1", "mobile", 40.0, "a", dt.datetime(2026, 6, arrival), f"2026-06-{arrival:02d}")
+        spark.createDataFrame([row], streams.BATCH_SCHEMA).write.mode("append").partitionBy("dt").parquet(f"{base}/inbox")
+        batches = streams.read_stream(spark, f"{base}/inbox", streams.BATCH_SCHEMA)
+        streams.start_daily_pageviews(batches, f"{base}/kept", "displaced_pageviews", workspace(spark, "warehouse"), f"{base}/checkpoint").awaitTermination()
+        assert [tuple(r) for r in streams.read_published(spark, "displaced_pageviews").collect()] == [(dt.date(2026, 6, event_day), "SHOP", 1, 1)]
+    assert "state" not in names_in(spark, f"{base}/checkpoint")
