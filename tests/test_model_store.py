@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.plans import incremental
@@ -109,6 +111,22 @@ def test_merges_touch_only_the_days_that_change(spark, store):
     assert {r.event_date for r in mart.collect()} == {None, dt.date(2026, 6, 3), dt.date(2026, 6, 4), dt.date(2026, 6, 5), dt.date(2026, 6, 6)}
 
 
+@pytest.mark.parametrize("most_additions", [1, 40])
+def test_late_rows_are_added_to_their_day(spark, store, monkeypatch, most_additions):
+    # Event 1 is displaced twice, the second time by a row of the same day; made up for this test.
+    monkeypatch.setattr(incremental, "MOST_ADDITIONS", most_additions)
+    deliveries = [[raw_row("1", 5), raw_row("2", 5)], [raw_row("3", 5), raw_row("1", 4)], [raw_row("1", 4, "a"), raw_row("4", 5, "v"), raw_row("1", 5)]]
+    arrivals = [spark.createDataFrame(rows, RAW) for rows in deliveries]
+    incremental.merge_arrival(store, arrivals[0], True)
+    before = {f for f in data_files(store) if "2026-06-05" in f and incremental.WINNERS_TABLE in f}
+    mart = incremental.upsert_by_arrival_date(store, dict(enumerate(arrivals)).get, [1, 2], maintain_mart=True)
+    assert before and (before <= data_files(store)) == (most_additions > 1)
+    everything = stage_events(reduce(DataFrame.unionByName, arrivals))
+    assert normalize(map(tuple, mart.collect())) == normalize(map(tuple, incremental.daily_mart_rows(everything).collect()))
+    staging = incremental.upsert_by_arrival_date(store, dict(enumerate(arrivals)).get, [0])
+    assert normalize(map(tuple, staging.collect())) == normalize(map(tuple, everything.collect()))
+
+
 def test_a_time_that_is_no_instant_fails_only_while_it_wins(spark, store):
     bad = spark.createDataFrame([("1", "u", "9 o'clock", "page_view", "/a", "mobile", 1.0)], RAW)
     good = spark.createDataFrame([raw_row("1", 5)], RAW)
