@@ -14,6 +14,7 @@ from trailmark.plans import audits, reports
 from trailmark.plans.refresh import changed_rows
 from trailmark.schemas import LAKE, RAW, RAW_COLUMNS
 from trailmark.session import fresh_workspace
+from trailmark.sources.files import names_in
 from trailmark.sources.json_lake import raw_rows_from_drops
 from trailmark.sources.lake import EmptyBatch, compact, land, land_batch, read_lake
 from trailmark.sources.tables import read_raw_events
@@ -131,6 +132,18 @@ def test_compacted_files_reach_their_size(spark):
     assert compacted.count() == 30_000 and len(sizes) > 1 and min(sizes) >= 1_000_000
 
 
+def test_compaction_deals_only_short_dates_out_again(spark):
+    # The second date has one text throughout, so its many small files shrink to little when merged.
+    path, new, table = fresh_workspace(spark, "small"), fresh_workspace(spark, "large"), f"lake_{uuid.uuid4().hex[:8]}"
+    rows = spark.range(20_000).select(*(F.when(F.col("id") < 10_000, F.sha2(F.concat(F.lit(f.name), "id"), 256)).otherwise("a" * 64).cast(f.dataType).alias(f.name) if f.dataType.simpleString() == "string" else F.lit(1.0).alias(f.name) for f in RAW.fields), F.when(F.col("id") < 10_000, "2026-06-01").otherwise("2026-06-02").alias("dt"))
+    rows.repartition(60).write.partitionBy("dt").parquet(path)
+    compacted = compact(spark, path, new, table, target_bytes=20_000)
+    assert names_in(spark, new) == ["lake"]  # no second copy of the whole lake
+    files = spark.sql(f"SELECT dt, _metadata.file_path AS file, any_value(_metadata.file_size) AS size FROM parquet.`{new}/lake` GROUP BY ALL").collect()
+    assert all(f.size >= 20_000 or [g.dt for g in files].count(f.dt) == 1 for f in files)
+    assert compacted.exceptAll(rows).isEmpty() and compacted.count() == 20_000
+
+
 def test_streamed_pageviews_follow_displaced_rows(spark):
     base = fresh_workspace(spark, "late")
     table = f"views_{uuid.uuid4().hex[:8]}"

@@ -87,32 +87,34 @@ def read_lake(spark: SparkSession, lake_root: str, dt_from: str | None = None, d
 
 
 def date_bytes(lake: DataFrame) -> DataFrame:
-    """(dt, bytes): stored bytes of each date, from the files' metadata."""
+    """(dt, bytes, files, smallest): stored bytes of each date, its files and the smallest one's bytes, from the files' metadata."""
     files = lake.select("dt", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
-    return files.groupBy("dt").agg(F.sum("size").alias("bytes"))
+    return files.groupBy("dt").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("files"), F.min("size").alias("smallest"))
 
 
 def _rewrite(lake: DataFrame, sizes: DataFrame, new_root: str, file_bytes: float) -> None:
+    """Write the dates in `sizes` to `new_root`, in place of what it has of them."""
     files = sizes.select("dt", F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(file_bytes))).cast("int").alias("files"))
     placed = lake.join(files, "dt").withColumn("file_no", F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("files")))
     out = placed.repartition("dt", "file_no").select(*RAW_COLUMNS, "dt")
-    out.write.mode("errorifexists").option("compression", "snappy").partitionBy("dt").parquet(new_root)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy").partitionBy("dt").parquet(new_root)
 
 
 def compact(spark: SparkSession, lake_root: str, new_root: str, table: str, target_bytes: int = COMPACT_TARGET_BYTES) -> DataFrame:
     """Rewrite every dt partition of a lake into files of at least target_bytes.
 
-    Rows take fewer bytes in large files than in small ones, so the lake is
-    merged once by the size of its small files, and dealt out again by the size
-    it then has. A hash of the row picks its file, with a quarter of headroom
-    for uneven hashing; equal rows share a file. The new lake is written under
+    Rows take fewer bytes in large files than in small ones, so files are planned
+    for twice the size. A date that still has a file below target_bytes is dealt
+    out again, by the size it then has. A hash of the row picks its file, with a
+    quarter of headroom for uneven hashing; equal rows share a file. The new lake is written under
     `new_root` and only then is the catalog view `table` pointed at it, so a
     reader sees the old lake or the whole new one.
     """
     lake = read_lake(spark, lake_root)
-    _rewrite(lake, date_bytes(lake), f"{new_root}/merged", target_bytes)
-    merged = read_lake(spark, f"{new_root}/merged")
-    _rewrite(merged, date_bytes(merged), f"{new_root}/lake", 1.25 * target_bytes)
+    _rewrite(lake, date_bytes(lake), f"{new_root}/lake", 2 * target_bytes)
+    short = date_bytes(read_lake(spark, f"{new_root}/lake")).where((F.col("files") > 1) & (F.col("smallest") < target_bytes))
+    if again := short.select("dt", "bytes").collect():  # at most one row for each date
+        _rewrite(lake, spark.createDataFrame(again, "dt string, bytes long"), f"{new_root}/lake", 1.25 * target_bytes)
     return publish_lake_view(spark, table, f"{new_root}/lake")
 
 
