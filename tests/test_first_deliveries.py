@@ -35,3 +35,5 @@ def test_daily_pageviews_follow_a_displaced_delivery(spark):
         streams.start_daily_pageviews(batches, f"{base}/kept", "displaced_pageviews", workspace(spark, "warehouse"), f"{base}/checkpoint").awaitTermination()
         assert [tuple(r) for r in streams.read_published(spark, "displaced_pageviews").collect()] == [(dt.date(2026, 6, event_day), "SHOP", 1, 1)]
     assert "state" not in names_in(spark, f"{base}/checkpoint")
+    counted = spark.read.parquet(f"{base}/kept_counts").where("batch_id = 1").select("event_date", "pageviews").collect()
+    assert {tuple(r) for r in counted} == {(dt.date(2026, 6, 3), 1), (dt.date(2026, 6, 5), -1)}  # the other rows are not counted again

@@ -16,7 +16,8 @@ checkpoint neither loses nor repeats a batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,6 +133,28 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
     return keep_first(rows, ["event_id"], [F.asc("received_at"), *earliest_delivery(), F.asc("dt")])
 
 
+@contextmanager
+def landed_rivals(batch: DataFrame, batch_id: int, kept_root: str) -> Iterator[DataFrame]:
+    """Rows landed by older micro-batches with an id of this one; where hashes collide, a few others too.
+
+    Only hashes of the ids are compared for all landed rows. Few are found, as
+    most arrivals are new, and whole rows are read for these alone.
+    """
+    spark, key = batch.sparkSession, F.xxhash64("event_id").alias("key")
+    if batch_id == 0:
+        yield spark.createDataFrame([], KEPT_SCHEMA)
+        return
+    landed = read_kept(spark, kept_root).where(F.col("batch_id") < batch_id)
+    found = landed.select(key).join(batch.select(key), "key", "left_semi").distinct().persist()
+    found.count()  # so that its size is known when the next join is planned
+    rivals = landed.withColumn("key", key).join(found, "key", "left_semi").drop("key").persist()
+    try:
+        yield rivals
+    finally:
+        rivals.unpersist()
+        found.unpersist()
+
+
 def land_first_deliveries(batch: DataFrame, batch_id: int, kept_root: str) -> None:
     """Land the rows of a micro-batch that come before every delivery of their id landed so far.
 
@@ -139,12 +162,14 @@ def land_first_deliveries(batch: DataFrame, batch_id: int, kept_root: str) -> No
     the one kept takes its place, as the id's latest landed row counts. Only
     older micro-batches are compared, so one that runs again lands the same rows.
     """
-    first = first_deliveries(batch)
-    if batch_id > 0:
-        landed = read_kept(batch.sparkSession, kept_root).where(F.col("batch_id") < batch_id)
-        landed = landed.select(F.col("event_id").alias("landed_id"), delivery_order().alias("landed_order"))
-        known = (F.col("event_id") == F.col("landed_id")) & (F.col("landed_order") <= F.col("order"))
-        first = first.withColumn("order", delivery_order()).join(landed, known, "left_anti").drop("order")
+    with landed_rivals(batch, batch_id, kept_root) as rivals:
+        _land_before(rivals, batch, batch_id, kept_root)
+
+
+def _land_before(rivals: DataFrame, batch: DataFrame, batch_id: int, kept_root: str) -> None:
+    landed = rivals.select(F.col("event_id").alias("landed_id"), delivery_order().alias("landed_order"))
+    known = (F.col("event_id") == F.col("landed_id")) & (F.col("landed_order") <= F.col("order"))
+    first = first_deliveries(batch).withColumn("order", delivery_order()).join(landed, known, "left_anti").drop("order")
     _batch_writer(kept_root)(first, batch_id)
 
 
@@ -230,20 +255,32 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+PAGEVIEW_COUNTS = ("pageviews", "high_engagement_pageviews")
+
+
 def start_daily_pageviews(
     batches: DataFrame, kept_root: str, table: str, warehouse: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Deduplicate a stream under kept_root and publish daily pageviews of the kept rows after each micro-batch.
 
     A later file can displace a kept row, which may move a view to another
-    date, so counts are taken from the rows kept at that time. A micro-batch
-    that runs again replaces its own folder and publishes the same counts.
+    date. So each micro-batch counts the rows it lands and takes off those they
+    displace. Its counts go to a folder beside kept_root, and the totals are
+    the sums. A micro-batch that runs again replaces its own folders.
     """
-    rolling = RollingTable(table, warehouse)
+    counts_root = f"{kept_root.rstrip('/')}_counts"
+    count, rolling = _batch_writer(counts_root), RollingTable(table, warehouse)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        land_first_deliveries(batch, batch_id, kept_root)
-        rolling.publish(daily_pageviews(latest_kept(batch.sparkSession, kept_root)))
+        spark = batch.sparkSession
+        with landed_rivals(batch, batch_id, kept_root) as rivals:
+            _land_before(rivals, batch, batch_id, kept_root)
+            landed = read_kept(spark, kept_root).where(F.col("batch_id") == batch_id)
+            displaced = keep_first(rivals.join(landed.select("event_id"), "event_id", "left_semi"), ["event_id"], [F.desc("batch_id")])
+            taken_off = daily_pageviews(displaced).withColumns({c: -F.col(c) for c in PAGEVIEW_COUNTS})
+            count(daily_pageviews(landed).unionByName(taken_off), batch_id)
+        totals = spark.read.parquet(counts_root).groupBy("event_date", "primary_category")
+        rolling.publish(totals.agg(*(F.sum(c).alias(c) for c in PAGEVIEW_COUNTS)).where("pageviews != 0"))
 
     writer = batches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
