@@ -168,3 +168,22 @@ def test_rolling_visitors_over_a_gap_and_sections(spark):
     assert counts[3, None] == (2, 2, 2) and counts[3, "HOME"] == (1, 2, 2) and counts[3, "BLOG"] == (1, 1, 1)
     assert counts[8, "HOME"] == (0, 1, 2) and counts[31, "HOME"] == (0, 0, 1) and counts[31, None] == (0, 0, 2)
     assert counts[40, None] == counts[40, "HOME"] == (2, 2, 2) and (40, "BLOG") not in counts
+
+
+def test_a_busy_section_is_joined_in_many_tasks(spark):
+    rows = [(f"e{k}", f"u{k % 50}", dt.datetime(2026, 6, 1, 0, k // 60, k % 60), "page_view", "/home", "mobile", 40.0) for k in range(600)]
+    pageviews = models.build_pageviews(spark.createDataFrame(rows, STAGING), assume_unique=True)
+    tables = {"interactions": models.build_user_interactions(pageviews), "pages": models.build_dim_pages(pageviews)}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = spark.sql("SELECT SPARK_PARTITION_ID() AS task, COUNT(*) AS n " + models.SECTION_JOIN_SQL + " GROUP BY task", **tables)
+        per_task = [r.n for r in joined.collect()]
+        mart = models.daily_engagement(**tables).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(per_task) == 600 and max(per_task) < 400
+    assert [(r.total_pageviews, r.unique_visitors, r.high_engagement_pct) for r in mart] == [(600, 50, 100.0)]

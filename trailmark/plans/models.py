@@ -133,10 +133,20 @@ def build_user_interactions(pageviews: DataFrame) -> DataFrame:
     )
 
 
+# Interactions with their site section. Where the page dimension is too large to
+# broadcast, rows with equal keys meet in one task, and a few sections have most
+# of the interactions; so each section is dealt out in 16 shares.
+SECTION_JOIN_SQL = """
+FROM {interactions} AS f
+INNER JOIN (SELECT page_key, primary_category_display, EXPLODE(SEQUENCE(0, 15)) AS share FROM {pages}) AS p
+    ON f.page_key = p.page_key AND PMOD(XXHASH64(f.user_key, f.event_timestamp), 16) = p.share
+"""
+
 # The daily engagement mart over an interaction fact and a page dimension.
 # The percentage is the double ratio times 100, rounded to two places by
 # rounding 100 times it to a whole number (halves away from zero).
-DAILY_ENGAGEMENT_SQL = """
+DAILY_ENGAGEMENT_SQL = (
+    """
 SELECT
     f.interaction_date AS event_date,
     p.primary_category_display AS primary_category,
@@ -144,12 +154,11 @@ SELECT
     COUNT(DISTINCT f.user_key) AS unique_visitors,
     COUNT_IF(f.is_high_engagement) AS high_engagement_pageviews,
     ROUND(CAST(COUNT_IF(f.is_high_engagement) AS DOUBLE) / NULLIF(COUNT(*), 0) * 100 * 100, 0) / 100
-        AS high_engagement_pct
-FROM {interactions} AS f
-INNER JOIN {pages} AS p
-    ON f.page_key = p.page_key
-GROUP BY f.interaction_date, p.primary_category_display
+        AS high_engagement_pct"""
+    + SECTION_JOIN_SQL
+    + """GROUP BY f.interaction_date, p.primary_category_display
 """
+)
 
 # Report order: newest day first (NULL day last), then the busiest section.
 MART_ORDER_SQL = "ORDER BY event_date DESC NULLS LAST, total_pageviews DESC, primary_category"
