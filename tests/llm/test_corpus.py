@@ -138,6 +138,20 @@ def test_index_of_the_join_is_built_in_equal_portions(spark, docs):
     assert names_in(spark, workspace(spark, "shingle_sets")) == before  # the keys do not stay on disk
 
 
+def test_sets_are_compared_by_their_texts(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words[k:], *(f"x{i}" for i in range(k))]) for k in range(4)]
+    docs = spark.createDataFrame([(k, k, x) for k, x in enumerate(texts)], "doc_id long, text_key long, text string")
+    sets = jaccard_join.measure(docs, 3, 80).select("doc_id", "set_id", "n_shingles", "sketch").cache()
+    ids = {r.doc_id: r.set_id for r in sets.collect()}
+    pairs = [(0, 1), (0, 2), (0, 3), (2, 3)]
+    links = spark.createDataFrame([(ids[a], ids[b]) for a, b in pairs], "a long, b long")
+    found = jaccard_join.compare(links, sets, sets.join(docs, "doc_id").select("set_id", "text"), 3, 80).collect()
+    runs = [{tuple(x.split()[i : i + 3]) for i in range(58)} for x in texts]
+    expected = {(ids[a], ids[b]): (len(runs[a] & runs[b]), len(runs[a] | runs[b])) for a, b in pairs}
+    assert {(r.a, r.b): (r.common, r.total) for r in found} == expected and len(found) == len(pairs)
+
+
 def test_repeated_rows_are_compared_once(spark):
     """Two similar texts, each on many rows that share a doc_id, beside a group of near copies that is not linked to either."""
     words = [f"w{i}" for i in range(100)]

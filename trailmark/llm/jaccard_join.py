@@ -89,9 +89,9 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(cells.astype(bool), bitorder="little").view("<i8")
 
 
-def shingle_sets(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
-    """The sorted shingle hashes of each text of a batch; a text with fewer words than `length` is one shingle."""
-    words = hash_words(batch.column("text").cast(pa.large_string()).fill_null(""), fold_case=True)
+def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The sorted shingle hashes of each text; a text with fewer words than `length` is one shingle."""
+    words = hash_words(texts.cast(pa.large_string()).fill_null(""), fold_case=True)
     runs = hash_runs(words.hashes, length)
     for a, b in zip(words.first.tolist(), words.first[1:].tolist(), strict=False):
         if b - a >= length:
@@ -110,7 +110,7 @@ def measure(docs: DataFrame, length: int, percent: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 sizes, ids, sketches, keys = [], [], [], {name: [] for name in KEYS}
-                for shingles in shingle_sets(part, length):
+                for shingles in shingle_sets(part.column("text"), length):
                     if 100 * len(shingles) >= percent * classes[-1][0]:  # a larger set may be linked
                         classes = size_classes(percent, 400 * len(shingles) // percent)
                     sizes.append(len(shingles))
@@ -142,18 +142,10 @@ def shared_lists(known: DataFrame, keys: str) -> DataFrame:
     return spread.where("leader != last").select("key", "set_id", "leader").distinct()
 
 
-def shingles_of(sets: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """(set_id, shingles) for each of `sets` (set_id, doc), read from the text of one of its documents."""
+def texts_of(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """(set_id, text) for each of `sets` (set_id, doc): the text of one of its documents, which takes less room than its shingles."""
     texts = docs.select(F.struct("doc_id", "text_key").alias("doc"), "text").join(sets.select("set_id", "doc"), "doc")
-    once = texts.groupBy("set_id").agg(F.first("text").alias("text"))  # rows may be repeated
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
-                found = [shingles.view(np.int64) for shingles in shingle_sets(part, length)]
-                yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array(found, pa.list_(pa.int64()))], names=["set_id", "shingles"])
-
-    return once.mapInArrow(run, "set_id long, shingles array<long>")
+    return texts.groupBy("set_id").agg(F.first("text").alias("text"))  # rows may be repeated
 
 
 def in_common(a: np.ndarray, b: np.ndarray) -> int:
@@ -163,10 +155,10 @@ def in_common(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
 
 
-def compare(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def compare(pairs: DataFrame, sets: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """(a, b, common, total) for `pairs` (a, b) of sets that can be linked; total is the size of the union.
 
-    The shingles of each set are fetched once for each `a`, in chunks that hold `a` itself and some of its partners.
+    The text of each set is fetched once for each `a`, in chunks that hold `a` itself and some of its partners.
     """
     few = (100 - percent) * (F.col("size_a") + F.col("size_b")) >= (100 + percent) * differing_bits("sketch_a", "sketch_b")
     near = percent * F.greatest("size_a", "size_b") <= 100 * F.least("size_a", "size_b")
@@ -177,25 +169,23 @@ def compare(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int
     pairs = save_and_reread(pairs.where(near & few).select("a", "b", F.floor(turn / CHUNK).alias("chunk")), "pairs")
     wanted = pairs.union(pairs.select("a", F.col("a").alias("b"), "chunk").distinct()).withColumnRenamed("b", "set_id")
     a_first = Window.partitionBy("a", "chunk").orderBy(F.col("set_id") != F.col("a")).rowsBetween(Window.unboundedPreceding, 0)
-    fetched = wanted.join(shingles, "set_id").withColumn("shingles_a", F.first("shingles").over(a_first))
-    pairs = fetched.where("set_id != a").withColumnsRenamed({"set_id": "b", "shingles": "shingles_b"})
+    fetched = wanted.join(texts, "set_id").withColumn("text_a", F.first("text").over(a_first))
+    pairs = fetched.where("set_id != a").withColumnsRenamed({"set_id": "b", "text": "text_b"})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [split_lists(batch.column(f"shingles_{side}")) for side in "ab"]
-            counts = [(in_common(a, b), len(a) + len(b)) for a, b in zip(*sides, strict=True)]
-            common, both = np.array(counts, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(common), pa.array(both - common)], names=["a", "b", "common", "total"]
-            )
-
-    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(count, "a long, b long, common long, total long")
-
+            for part in slices(batch, "text_b", SLICE_BYTES):
+                new = np.diff(part.column("a").to_numpy(), prepend=0) != 0  # neighbours mostly have the same `a`
+                new[:1] = True
+                of_a = list(shingle_sets(part.column("text_a").filter(pa.array(new)), length))
+                sides = zip((np.cumsum(new) - 1).tolist(), shingle_sets(part.column("text_b"), length), strict=True)
+                counts = [(in_common(of_a[k], b), len(of_a[k]) + len(b)) for k, b in sides]
+                common, both = np.array(counts, np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a"), part.column("b"), pa.array(common), pa.array(both - common)], names=["a", "b", "common", "total"]
+                )
 
-def split_lists(column: pa.ListArray) -> list[np.ndarray]:
-    """The lists of a column of sets of shingles, each sorted as the sets are."""
-    values, ends = column.flatten().to_numpy().view(np.uint64), np.cumsum(column.value_lengths().to_numpy())
-    return np.split(values, ends[:-1]) if len(column) else []
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(count, "a long, b long, common long, total long")
 
 
 def differing_bits(a: str, b: str):
@@ -203,13 +193,18 @@ def differing_bits(a: str, b: str):
 
 
 class Block:
-    """The sets of one block of a list, as arrays."""
+    """The sets of one block of a list, as arrays; shingles are made of a set's text when they are first asked for."""
 
-    def __init__(self, sets: pa.StructArray):
+    def __init__(self, sets: pa.StructArray, length: int):
         columns = ("set_id", "component", "leader", "distance", "size")
         self.ids, self.components, self.leaders, self.distances, self.sizes = (sets.field(x).to_numpy() for x in columns)
         self.sketches = sets.field("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
-        self.shingles = split_lists(sets.field("shingles"))
+        self.texts, self.length, self.made = sets.field("text"), length, {}
+
+    def shingles(self, k: int) -> np.ndarray:
+        if k not in self.made:
+            self.made[k] = next(shingle_sets(self.texts.slice(k, 1), self.length))
+        return self.made[k]
 
 
 def joining_links(left: Block, right: Block, percent: int) -> list[tuple[int, int]]:
@@ -226,14 +221,14 @@ def joining_links(left: Block, right: Block, percent: int) -> list[tuple[int, in
         for j in rest[(100 + percent) * bits <= (100 - percent) * size[rest]].tolist():
             a, b = label[own[k]], label[other[j]]
             if a != b:
-                common = in_common(left.shingles[k], right.shingles[j])
+                common = in_common(left.shingles(k), right.shingles(j))
                 if 100 * common >= percent * (int(size[j]) - common):
                     links.append((int(left.ids[k]), int(right.ids[j])))
                     label[label == b] = a
     return links
 
 
-def links_between_components(lists: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def links_between_components(lists: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Links (a, b) that connect sets from different components that share a list.
 
     `lists` has set_id, component, leader (of the list), distance (to the leader), size and sketch.
@@ -244,10 +239,10 @@ def links_between_components(lists: DataFrame, shingles: DataFrame, percent: int
     sets = sets.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
 
     by_size = Window.partitionBy("family").orderBy("size", "set_id").rowsBetween(Window.unboundedPreceding, 0)
-    entry = F.struct("set_id", "component", "near.leader", "near.distance", "size", "sketch", "shingles")
+    entry = F.struct("set_id", "component", "near.leader", "near.distance", "size", "sketch", "text")
     blocks = (
         sets.withColumn("block", F.floor(F.sum("size").over(by_size) / BLOCK))
-        .join(shingles, "set_id")
+        .join(texts, "set_id")
         .groupBy("family", "block")
         .agg(
             F.collect_list(entry).alias("sets"),
@@ -268,7 +263,7 @@ def links_between_components(lists: DataFrame, shingles: DataFrame, percent: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                sides = [Block(batch.column(side).slice(k, 1).flatten()) for side in ("left", "right")]
+                sides = [Block(batch.column(side).slice(k, 1).flatten(), length) for side in ("left", "right")]
                 found = np.array(joining_links(*sides, percent), np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
@@ -296,10 +291,10 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     portions = [save_and_reread(shared_lists(known, keys), "lists") for keys in KEYS]
     discard(measured)
     lists, in_list = reduce(DataFrame.unionByName, portions), Window.partitionBy("key")
-    shingles = save_and_reread(shingles_of(sets.join(lists.select("set_id").distinct(), "set_id"), docs, length), "shingles")
+    texts = save_and_reread(texts_of(sets.join(lists.select("set_id").distinct(), "set_id"), docs), "texts")
 
     to_leader = lists.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
-    compared = save_and_reread(compare(to_leader, sets, shingles, percent), "compared")
+    compared = save_and_reread(compare(to_leader, sets, texts, length, percent), "compared")
     links = compared.where(F.expr(f"100 * common >= {percent} * total")).select("a", "b")
     nodes = connected(links)
 
@@ -315,10 +310,10 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         .select("set_id", "component", "leader", "distance", "size", "sketch")
     )
     contested = save_and_reread(placed, "contested_sets")
-    others = save_and_reread(links_between_components(contested, shingles, percent), "more_links")
+    others = save_and_reread(links_between_components(contested, texts, length, percent), "more_links")
     if not others.isEmpty():
         nodes = connected(links.unionByName(others))
-    discard(*portions, shingles, compared, contested, others)
+    discard(*portions, texts, compared, contested, others)
 
     grouped = sets.select("set_id", F.col("doc.doc_id").alias("doc_id")).join(nodes.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
