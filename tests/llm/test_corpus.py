@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -152,6 +153,30 @@ def test_sets_are_compared_by_their_texts(spark):
     assert {(r.a, r.b): (r.common, r.total) for r in found} == expected and len(found) == len(pairs)
 
 
+def test_only_sets_near_each_other_are_read_with_their_texts(spark, monkeypatch):
+    """Long texts that share a passage and nothing else; two of them are slightly changed copies. All words are made up for the test."""
+    rng = random.Random(5)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    passage = words(30)
+    texts = [words(2000) + passage for _ in range(20)]
+    texts.append(texts[7][:1000] + words(100) + texts[7][1100:])
+    sets = [next(jaccard_join.shingle_sets(pa.array([" ".join(text)]), 5)) for text in texts]
+    lists = spark.createDataFrame(
+        [(k, k, 0, None, len(found)) for k, found in enumerate(sets)], "set_id long, component long, leader long, distance double, size long"
+    )
+    read = []
+    kept = jaccard_join.save_and_reread
+    monkeypatch.setattr(jaccard_join, "save_and_reread", lambda df, name: read.append(kept(df, name)) or read[-1])
+    stored = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "set_id long, text string")
+    links = jaccard_join.links_between_components(lists, stored, 5, 80).collect()
+    assert [sorted(link) for link in links] == [[7, 20]]
+    with_text = [table for table in read if "text" in str(table.schema)]
+    assert [sorted(s.set_id for row in table.collect() for s in row.sets) for table in with_text] == [[7, 20]]
+
+
 def test_repeated_rows_are_compared_once(spark):
     """Two similar texts, each on many rows that share a doc_id, beside a group of near copies that is not linked to either."""
     words = [f"w{i}" for i in range(100)]

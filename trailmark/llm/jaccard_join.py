@@ -12,24 +12,25 @@ sets to skip most of the work:
   built in portions, and of each only lists with several sets are kept.
 * In each list every set is compared with one leader. Sets that the leader
   links are connected, and need no comparison with each other.
-* Only sets in lists with several components are looked at again, once each:
-  sets that such lists connect form a family, read in blocks of similar size.
-  Pairs of blocks whose sizes rule a link out, or that belong to one component,
-  are skipped whole. For the rest, a set's answers follow from its leader's:
-  similarity obeys the triangle inequality, which settles pairs with a common
-  leader, and a parity sketch bounds the differences of others. What is still
-  open is compared, until the components of the two sets are joined. So a task
-  returns fewer links than it has sets, however many of them are similar.
+* Only sets in lists with several components are looked at again. Most of them
+  share no more than a passage, and two short tests that need no text settle
+  that: similarity obeys the triangle inequality, so the distances to a common
+  leader can rule a link out, and a parity sketch bounds the differences.
+* Sets that are still open towards each other form a family, read with its texts
+  in blocks of similar size. Pairs of blocks whose sizes rule a link out, or that
+  belong to one component, are skipped whole. For the rest, sets are compared
+  until their components are joined. So a task returns fewer links than it has
+  sets, however many of them are similar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmark.llm.components import connected
@@ -38,8 +39,12 @@ from trailmark.llm.text_hashing import hash_runs, hash_words, mix, slices
 
 SLICE_BYTES = 1 << 20
 SKETCH_WORDS = 8
+#: The same for sets that are looked at again; 4096 cells tell sets of up to about 8000 shingles apart.
+FINE_SKETCH_WORDS = 64
 #: Most shingles, of all its sets together, that a block holds unless it is a single set.
 BLOCK = 1 << 18
+#: Most sets whose sketches are compared with those of another block at once.
+SKETCH_BLOCK = 1 << 11
 #: Most partners of a set that are compared with it in one group.
 CHUNK = 1000
 #: How many portions the index is built in; its keys are shuffled for one portion at a time.
@@ -83,9 +88,9 @@ def signatures(shingles: np.ndarray, percent: int, classes: list[tuple[int, int,
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the set in each of 512 cells; the sketches of two sets differ in no more bits than the sets in shingles."""
-    cells = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+def parity_sketch(shingles: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """Parity of the set in each of 64 * words cells; the sketches of two sets differ in no more bits than the sets in shingles."""
+    cells = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(cells.astype(bool), bitorder="little").view("<i8")
 
 
@@ -192,13 +197,30 @@ def differing_bits(a: str, b: str):
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
 
 
-class Block:
-    """The sets of one block of a list, as arrays; shingles are made of a set's text when they are first asked for."""
+class Sketches:
+    """Sets of one block, as arrays."""
 
-    def __init__(self, sets: pa.StructArray, length: int):
+    def __init__(self, sets: pa.StructArray):
         columns = ("set_id", "component", "leader", "distance", "size")
-        self.ids, self.components, self.leaders, self.distances, self.sizes = (sets.field(x).to_numpy() for x in columns)
-        self.sketches = sets.field("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+        self.ids, self.components, self.leaders, self.distances, self.sizes = (sets.field(x).to_numpy(zero_copy_only=False) for x in columns)
+        self.sketches = sets.field("sketch").flatten().to_numpy().view(np.uint64).reshape(len(sets), -1)
+
+    def near(self, k: int, other: Sketches, wanted: np.ndarray, percent: int) -> np.ndarray:
+        """Those of the `wanted` sets of another block that set k can be linked with."""
+        size = self.sizes[k] + other.sizes
+        apart = np.abs(other.distances - self.distances[k]) > 1 - percent / 100 + 1e-9  # false if a distance is not known
+        wanted = wanted & ~(apart & (other.leaders == self.leaders[k]))
+        wanted &= percent * np.maximum(self.sizes[k], other.sizes) <= 100 * np.minimum(self.sizes[k], other.sizes)
+        rest = np.flatnonzero(wanted)
+        bits = np.bitwise_count(other.sketches[rest] ^ self.sketches[k]).sum(axis=1, dtype=np.int64)
+        return rest[(100 + percent) * bits <= (100 - percent) * size[rest]]
+
+
+class Block(Sketches):
+    """The same with texts; shingles are made of a set's text when they are first asked for."""
+
+    def __init__(self, sets: pa.StructArray, length: int):
+        super().__init__(sets)
         self.texts, self.length, self.made = sets.field("text"), length, {}
 
     def shingles(self, k: int) -> np.ndarray:
@@ -207,54 +229,62 @@ class Block:
         return self.made[k]
 
 
+def open_pairs(left: Sketches, right: Sketches, percent: int) -> list[tuple[int, int]]:
+    """Pairs of sets from two blocks that can be linked and are in different components, as few as connect all such sets."""
+    names, places = np.unique(np.concatenate([left.ids, right.ids]), return_inverse=True)
+    label, (own, other), pairs = np.arange(len(names)), np.split(places, [len(left.ids)]), []
+    for k in range(len(left.ids)):
+        wanted = (label[other] != label[own[k]]) & (right.components != left.components[k])
+        near = left.near(k, right, wanted, percent)
+        joined, first = np.unique(label[other[near]], return_index=True)
+        pairs += [(int(left.ids[k]), int(right.ids[j])) for j in near[first].tolist()]
+        if len(joined):
+            label[np.isin(label, joined)] = label[own[k]]
+    return pairs
+
+
 def joining_links(left: Block, right: Block, percent: int) -> list[tuple[int, int]]:
     """Linked pairs of sets from two blocks, as few as connect the components that links connect."""
     names, places = np.unique(np.concatenate([left.components, right.components]), return_inverse=True)
     label, (own, other), links = np.arange(len(names)), np.split(places, [len(left.ids)]), []
     for k in range(len(left.ids)):
-        size = left.sizes[k] + right.sizes
-        apart = np.abs(right.distances - left.distances[k]) > 1 - percent / 100 + 1e-9  # false if a distance is not known
-        possible = ~(apart & (right.leaders == left.leaders[k])) & (label[other] != label[own[k]])
-        possible &= percent * np.maximum(left.sizes[k], right.sizes) <= 100 * np.minimum(left.sizes[k], right.sizes)
-        rest = np.flatnonzero(possible)
-        bits = np.bitwise_count(right.sketches[rest] ^ left.sketches[k]).sum(axis=1)
-        for j in rest[(100 + percent) * bits <= (100 - percent) * size[rest]].tolist():
+        for j in left.near(k, right, label[other] != label[own[k]], percent).tolist():
             a, b = label[own[k]], label[other[j]]
             if a != b:
                 common = in_common(left.shingles(k), right.shingles(j))
-                if 100 * common >= percent * (int(size[j]) - common):
+                if 100 * common >= percent * (int(left.sizes[k] + right.sizes[j]) - common):
                     links.append((int(left.ids[k]), int(right.ids[j])))
                     label[label == b] = a
     return links
 
 
-def links_between_components(lists: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect sets from different components that share a list.
+def fine_sketches(texts: DataFrame, length: int) -> DataFrame:
+    """(set_id, sketch) for `texts` (set_id, text)."""
 
-    `lists` has set_id, component, leader (of the list), distance (to the leader), size and sketch.
-    """
-    families = connected(lists.select(F.col("leader").alias("a"), F.col("set_id").alias("b")))
-    nearest = F.min(F.struct(F.coalesce("distance", F.lit(float("nan"))).alias("distance"), "leader"))
-    sets = lists.groupBy("set_id").agg(nearest.alias("near"), *(F.first(x).alias(x) for x in ("component", "size", "sketch")))
-    sets = sets.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                found = [parity_sketch(shingles, FINE_SKETCH_WORDS) for shingles in shingle_sets(part.column("text"), length)]
+                yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array(found, pa.list_(pa.int64()))], names=["set_id", "sketch"])
+
+    return texts.select("set_id", "text").mapInArrow(run, "set_id long, sketch array<long>")
 
-    by_size = Window.partitionBy("family").orderBy("size", "set_id").rowsBetween(Window.unboundedPreceding, 0)
-    entry = F.struct("set_id", "component", "near.leader", "near.distance", "size", "sketch", "text")
+
+def compare_blocks(sets: DataFrame, group: str, entry: list[str], percent: int, pairs_of: Callable) -> DataFrame:
+    """(a, b) for all pairs that `pairs_of` finds between blocks of one group, which hold the columns `entry` of `sets`."""
     blocks = (
-        sets.withColumn("block", F.floor(F.sum("size").over(by_size) / BLOCK))
-        .join(texts, "set_id")
-        .groupBy("family", "block")
+        sets.groupBy(F.col(group).alias("group"), "block")
         .agg(
-            F.collect_list(entry).alias("sets"),
+            F.collect_list(F.struct(*entry)).alias("sets"),
             F.min("size").alias("low"),
             F.max("size").alias("high"),
             F.min("component").alias("one"),
             F.max("component").alias("other"),
         )
     )
-    blocks = save_and_reread(blocks, "families")
+    blocks = save_and_reread(blocks, "blocks")
     left, right = blocks.alias("l"), blocks.alias("r")
-    meeting = left.join(right, F.col("l.family") == F.col("r.family")).where(
+    meeting = left.join(right, F.col("l.group") == F.col("r.group")).where(
         (F.col("l.block") <= F.col("r.block"))
         & (percent * F.col("r.low") <= 100 * F.col("l.high"))
         & ~((F.col("l.one") == F.col("r.other")) & (F.col("l.other") == F.col("r.one")))
@@ -263,13 +293,36 @@ def links_between_components(lists: DataFrame, texts: DataFrame, length: int, pe
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                sides = [Block(batch.column(side).slice(k, 1).flatten(), length) for side in ("left", "right")]
-                found = np.array(joining_links(*sides, percent), np.int64).reshape(-1, 2)
+                found = np.array(pairs_of(*(batch.column(side).slice(k, 1).flatten() for side in ("left", "right"))), np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
     return meeting.select(F.col("l.sets").alias("left"), F.col("r.sets").alias("right")).mapInArrow(run, "a long, b long")
 
 
+def links_between_components(lists: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect sets from different components that share a list.
+
+    `lists` has set_id, component, leader (of the list), distance (to the leader) and size.
+    """
+    contested = texts.join(lists.select("set_id").distinct(), "set_id")
+    sketches = save_and_reread(fine_sketches(contested, length), "sketches")
+    entry = ["set_id", "component", "leader", "distance", "size", "sketch"]
+
+    def by_size(group: str) -> WindowSpec:
+        return Window.partitionBy(group).orderBy("size", "set_id").rowsBetween(Window.unboundedPreceding, 0)
+
+    led = lists.withColumn("block", F.floor(F.count("*").over(by_size("leader")) / SKETCH_BLOCK)).join(sketches, "set_id")
+    families = connected(compare_blocks(led, "leader", entry, percent, lambda *sides: open_pairs(*map(Sketches, sides), percent)))
+
+    nearest = F.min(F.struct(F.coalesce("distance", F.lit(float("nan"))).alias("distance"), "leader")).alias("near")
+    sets = lists.groupBy("set_id").agg(nearest, *(F.first(x).alias(x) for x in ("component", "size"))).select("*", "near.*")
+    sets = sets.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
+    sets = sets.withColumn("block", F.floor(F.sum("size").over(by_size("family")) / BLOCK)).join(sketches, "set_id").join(texts, "set_id")
+    return compare_blocks(
+        sets, "family", [*entry, "text"], percent, lambda *sides: joining_links(*(Block(side, length) for side in sides), percent)
+    )
+
+
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
 
@@ -304,10 +357,12 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         .withColumn("component", F.coalesce("component", "set_id"))
         .withColumns({"one": F.min("component").over(in_list), "other": F.max("component").over(in_list)})
         .where("one != other")
+        .select("set_id", "component", "leader")
+        .distinct()
         .join(distance, ["leader", "set_id"], "left")
         .withColumn("distance", F.when(F.col("set_id") == F.col("leader"), 0.0).otherwise(F.col("distance")))
-        .join(sets.select("set_id", F.col("n_shingles").alias("size"), "sketch"), "set_id")
-        .select("set_id", "component", "leader", "distance", "size", "sketch")
+        .join(sets.select("set_id", F.col("n_shingles").alias("size")), "set_id")
+        .select("set_id", "component", "leader", "distance", "size")
     )
     contested = save_and_reread(placed, "contested_sets")
     others = save_and_reread(links_between_components(contested, texts, length, percent), "more_links")
